@@ -61,21 +61,23 @@ def chunk_of(order: Column | str, bounds: Sequence) -> Column:
     return search(0, len(bounds)) if bounds else F.lit(0)
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
+def running_sum(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], value: str, out: str,
                 chunked: bool = True) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` within ``keys`` by ``order``.
 
     ``df`` must carry a ``_chunk`` column that is non-decreasing in ``order``.
     With ``chunked=False`` (a log small enough for one task per key) a plain
-    window is used.
+    window is used.  With no ``keys`` the sum runs over the whole frame, and
+    only the per-chunk carry step sees every chunk (one row each).
     """
+    order = [order] if isinstance(order, str) else list(order)
     if not chunked:
-        whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(
+        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
         return df.withColumn(out, F.sum(value).over(whole))
     part = [*keys, CHUNK]
-    inside = Window.partitionBy(*part).orderBy(order).rowsBetween(
+    inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = df.withColumn("_local", F.sum(value).over(inside))
