@@ -87,8 +87,8 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
-    """Write a result table (receipts, quarantine, counters) to its own folder."""
-    writer = df.write.mode("overwrite")
+    """Write a result table (receipts, quarantine, counters) to its own new folder."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)

@@ -33,6 +33,24 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None,
+                fmt: str = "parquet") -> DataFrame:
+    """Read a table as a stream of its files, with the declared schema.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter (the file source needs a folder).
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).format(fmt)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if fs.isFile(jpath):
+        return reader.option("pathGlobFilter", jpath.getName()).load(str(jpath.getParent()))
+    return reader.load(path)
+
+
 class Tables:
     """The input tables of one folder, ``<root>/<name>.parquet``."""
 
