@@ -11,6 +11,8 @@ from bucketry import schemas
 from bucketry.functions import cleaning as C
 from bucketry.operators import requests as R
 from bucketry.operators import sets as S
+from bucketry.operators.replay import Stash
+from bucketry.session import new_run_dir
 from bucketry.sources.tables import Tables
 
 BUCKET = schemas.BUCKET_KEY
@@ -49,8 +51,19 @@ def bucket_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_values(t: Tables, action: str) -> tuple[DataFrame, DataFrame]:
-    checked = _checked(t)
-    values = S.first_accepted(R.accepted_values(checked), action)
+    """Validated requests and each bucket's first accepted ``action`` values.
+
+    Both are log-sized and used several times, so they are written once to a
+    run folder (which also cuts their lineage) and read back.
+    """
+    stash = Stash(new_run_dir(t.spark, f"first-{action}"))
+    checked = stash(
+        _checked(t).where((F.col("status") == 1) & (F.col("action") == action)).select(
+            "seq", "ts", "action", "env", "bucket_id", "decoded", "status"
+        ),
+        "accepted",
+    )
+    values = stash(S.first_accepted(R.accepted_values(checked), action), "values")
     return checked, values
 
 
