@@ -230,3 +230,20 @@ def replay_log(members: DataFrame, raw: DataFrame, bounds: Sequence | None = Non
     if bounds is None:
         bounds = log_bounds(raw)
     return replay(members, check_requests(distinct_requests(raw)), bounds, stash)
+
+
+def collated_replay_log(members: DataFrame, raw: DataFrame, collation: str = "UNICODE_CI_AI",
+                        bounds: Sequence | None = None, stash: Stash | None = None) -> Replay:
+    """Replay as a store whose values compare under ``collation`` would.
+
+    Stored and requested values both carry the collation, so joins, grouping
+    and de-duplication treat, for example, 'A' and 'a' (and with an
+    accent-insensitive collation 'é' and 'e') as one value.  A stored value
+    keeps its spelling; which spelling a new value gets among equal ones in
+    one request is not defined.
+    """
+    if bounds is None:
+        bounds = log_bounds(raw)
+    kind = f"string collate {collation}"
+    collated = members.withColumn("bucket_value", F.col("bucket_value").cast(kind))
+    return replay(collated, check_requests(distinct_requests(raw), collation), bounds, stash)

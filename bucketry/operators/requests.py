@@ -39,7 +39,7 @@ def route_by_env(requests: DataFrame) -> DataFrame:
     return requests.withColumn("env", C.env_of("params"))
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame, collation: str | None = None) -> DataFrame:
     """Resolve and validate de-duplicated requests (one row per seq).
 
     Adds, next to the raw columns:
@@ -54,6 +54,10 @@ def check_requests(requests: DataFrame) -> DataFrame:
     Rules, in order: unknown action; missing/invalid bucket id, null payload or
     an empty list; a malformed escape, or (replace only) two lines decoding to
     the same value; otherwise accepted.
+
+    With ``collation`` (a Spark collation name such as ``UNICODE_CI_AI``) the
+    decoded values carry that collation, so "the same value" and every later
+    comparison follow it, as in a store with that collation.
     """
     lines = C.normalized_lines("payload")
     checked = requests.select(
@@ -67,6 +71,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
         "payload",
         lines.alias("lines"),
     ).withColumn("decoded", C.decoded_values("lines"))
+    if collation:
+        kind = f"string collate {collation}"
+        checked = checked.withColumn("decoded", F.transform("decoded", lambda v: v.cast(kind)))
     has_null = F.exists("decoded", lambda v: v.isNull())
     collides = F.size(F.array_distinct("decoded")) < F.size("decoded")
     error_id = (

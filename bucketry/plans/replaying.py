@@ -20,7 +20,7 @@ from bucketry.operators import audit
 from bucketry.operators import counters as K
 from bucketry.operators import requests as R
 from bucketry.operators import scans
-from bucketry.operators.replay import Replay, Stash, log_bounds, replay
+from bucketry.operators.replay import Replay, Stash, collated_replay_log, log_bounds, replay
 from bucketry.session import new_run_dir
 from bucketry.sources import snapshots
 from bucketry.sources.tables import Tables
@@ -221,3 +221,14 @@ def requests_to_unknown_buckets(spark: SparkSession, root: str) -> DataFrame:
         .join(stored, BUCKET, "left_anti")
         .select("seq", "action", "env", "bucket_id", "bucket_id_raw")
     )
+
+
+def collated_replay(spark: SparkSession, root: str, collation: str = "UNICODE_CI_AI") -> DataFrame:
+    """Membership after replaying the log as a case- and accent-insensitive
+    store would (the collation is a parameter), written as a snapshot."""
+    t = Tables(spark, root)
+    run = new_run_dir(spark, "collated_replay")
+    rp = collated_replay_log(t.members(), t.requests(), collation, stash=Stash(f"{run}/stage"))
+    plain = rp.members.withColumn("bucket_value", F.col("bucket_value").cast("string"))
+    snapshots.write_snapshot(plain, f"{run}/members", {"collation": collation})
+    return snapshots.read_snapshot(spark, f"{run}/members")
