@@ -82,8 +82,13 @@ def check(action: str, params: dict, payload: str | None) -> dict:
             "status": 1 if err is None else 0, "decoded": decoded}
 
 
-def replay(members: set[tuple], requests: list[tuple]) -> tuple[set[tuple], dict[int, dict]]:
-    """Apply requests (seq, action, params, payload), copies included, in seq order."""
+def replay(members: set[tuple], requests: list[tuple], history: list | None = None
+           ) -> tuple[set[tuple], dict[int, dict]]:
+    """Apply requests (seq, action, params, payload), copies included, in seq order.
+
+    When ``history`` is a list, (seq, env, bucket_id, action, before, after)
+    is appended for every accepted request.
+    """
     buckets: dict[tuple, set] = {}
     for env, bid, value in members:
         buckets.setdefault((env, bid), set()).add(value)
@@ -114,6 +119,8 @@ def replay(members: set[tuple], requests: list[tuple]) -> tuple[set[tuple], dict
                 after = set(values)
                 rec.update(old_values_count=len(before), new_values_count=len(after))
             buckets[key] = after
+            if history is not None:
+                history.append((seq, key[0], key[1], r["action"], before, after))
         receipts[seq] = rec
     final = {(env, bid, v) for (env, bid), vals in buckets.items() for v in vals}
     return final, receipts
