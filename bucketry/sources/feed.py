@@ -36,11 +36,12 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     """Add the parsed request fields and ``reason`` (null for a valid message)."""
     text = F.col("message")
     v = F.try_parse_json(text)
-    whole_object = (
+    whole_object = F.coalesce(
         v.isNotNull()
         & F.schema_of_variant(v).startswith("OBJECT<")
         & F.ltrim(text).startswith("{")
-        & F.rtrim(text).endswith("}")
+        & F.rtrim(text).endswith("}"),
+        F.lit(False),
     )
     seq_type, action_type = _type_of(v, "$.seq"), _type_of(v, "$.action")
     params_type, payload_type, ts_type = _type_of(v, "$.params"), _type_of(v, "$.payload"), _type_of(v, "$.ts")
@@ -48,13 +49,15 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     ts_text = F.try_variant_get(v, "$.ts", "string")
     ts_value = F.when(ts_text.rlike(TS_PATTERN), ts_text.try_cast("timestamp"))
     good_ts = ts_type.isNull() | (ts_type == "VOID") | ((ts_type == "STRING") & ts_value.isNotNull())
-    good = (
+    # Any unknown (null) check counts as a failed one.
+    good = F.coalesce(
         seq_type.isin(*INTEGER_TYPES)
         & (action_type == "STRING")
         & params_type.startswith("OBJECT<")
         & F.forall(F.map_values(params_any), lambda x: F.schema_of_variant(x) == "STRING")
         & (payload_type.isNull() | payload_type.isin("STRING", "VOID"))
-        & good_ts
+        & good_ts,
+        F.lit(False),
     )
     return feed.select(
         "*",
