@@ -11,10 +11,46 @@ from pyspark.sql import functions as F
 
 from bucketry.functions import cleaning as C
 from bucketry.operators import requests as R
+from bucketry.operators import scans
 from bucketry.session import new_run_dir
 from bucketry.sources import snapshots
 from bucketry.sources.tables import Tables
 
+# Reference SQL (DuckDB, tables as views) for the jobs whose result plain SQL
+# can state exactly; tests compare the jobs with them.
+
+LOAD_REQUESTS_SQL = """
+SELECT DISTINCT ON (seq) seq, ts AT TIME ZONE 'UTC' AS ts, action,
+       params['bucket_id'] AS bucket_id_raw, params['isdev'] AS isdev_raw, payload
+FROM action_requests
+"""
+
+ROUTE_BY_ENV_SQL = """
+SELECT DISTINCT seq, CASE WHEN params['isdev'] = '1' THEN 'dev' ELSE 'prod' END AS env
+FROM action_requests
+"""
+
+REDELIVERED_REQUESTS_SQL = """
+SELECT seq, CAST(count(*) AS BIGINT) AS copies
+FROM action_requests GROUP BY seq HAVING count(*) >= 2
+"""
+
+UNKNOWN_ACTION_TALLY_SQL = """
+WITH r AS (SELECT DISTINCT seq, action FROM action_requests)
+SELECT action, CAST(count(*) AS BIGINT) AS requests, min(seq) AS first_seq
+FROM r WHERE lower(action) NOT IN ('bucket-add', 'bucket-delete', 'bucket-replace')
+GROUP BY action
+"""
+
+LATE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts FROM action_requests WHERE ts IS NOT NULL),
+w AS (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM r)
+SELECT seq, ts AT TIME ZONE 'UTC' AS ts, prior AT TIME ZONE 'UTC' AS prior_max_ts,
+       CAST(epoch_us(prior) - epoch_us(ts) AS BIGINT) AS lag_us
+FROM w WHERE epoch_us(prior) - epoch_us(ts) > 60000000
+"""
+
 
 def load_requests(spark: SparkSession, root: str) -> DataFrame:
     """The request log read with its declared schema, one row per seq."""
@@ -98,8 +134,6 @@ def late_requests(spark: SparkSession, root: str, threshold_seconds: int = 60) -
     plus the maximum of all earlier ranges (a small carried table), so no task
     scans the whole log.
     """
-    from bucketry.operators import scans
-
     log = Tables(spark, root).requests()
     raw = R.distinct_requests(log).select("seq", "ts").where(F.col("ts").isNotNull())
     # A log-wide scan always needs ranges, even for a small log.

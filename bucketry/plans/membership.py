@@ -17,6 +17,31 @@ from bucketry.sources.tables import Tables
 
 BUCKET = schemas.BUCKET_KEY
 
+# Reference SQL (DuckDB, tables as views); tests compare the jobs with them.
+_NAMED_BUCKETS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) seq, action, params FROM action_requests),
+n AS (
+  SELECT CASE WHEN params['isdev'] = '1' THEN 'dev' ELSE 'prod' END AS env,
+         CASE WHEN regexp_full_match(params['bucket_id'], '[+-]?[0-9]+')
+              THEN try_cast(params['bucket_id'] AS BIGINT) END AS bucket_id
+  FROM r WHERE lower(action) IN ('bucket-add', 'bucket-delete', 'bucket-replace'))
+SELECT DISTINCT env, bucket_id FROM n WHERE bucket_id IS NOT NULL
+"""
+
+SCAN_BUCKETS_SQL = f"""
+WITH named AS ({_NAMED_BUCKETS_SQL})
+SELECT m.env, m.bucket_id, m.bucket_value FROM bucket_values m
+WHERE (m.env, m.bucket_id) IN (SELECT (env, bucket_id) FROM named)
+"""
+
+BUCKET_COUNTS_SQL = f"""
+WITH named AS ({_NAMED_BUCKETS_SQL}),
+sizes AS (SELECT env, bucket_id, CAST(count(*) AS BIGINT) AS members FROM bucket_values GROUP BY ALL)
+SELECT coalesce(s.env, n.env) AS env, coalesce(s.bucket_id, n.bucket_id) AS bucket_id,
+       CAST(coalesce(s.members, 0) AS BIGINT) AS members
+FROM sizes s FULL OUTER JOIN named n ON s.env = n.env AND s.bucket_id = n.bucket_id
+"""
+
 
 def _checked(tables: Tables) -> DataFrame:
     return R.check_requests(R.distinct_requests(tables.requests()))
