@@ -113,7 +113,6 @@ def replay(members: DataFrame, checked: DataFrame, bounds: Sequence = (),
         "seq", scans.CHUNK, "env", "bucket_id", "epoch", "action",
         F.explode(F.array_distinct("decoded")).alias("bucket_value"),
     ).withColumn("present", (F.col("action") != C.ACTION_DELETE).cast("long"))
-    events = keep(events, "values")
 
     # Which values logged in epoch 0 were stored before the log.
     logged0 = events.where(F.col("epoch") == 0).select(*KEY).distinct()
@@ -137,13 +136,12 @@ def replay(members: DataFrame, checked: DataFrame, bounds: Sequence = (),
     touched_sizes = touched.join(stored_sizes, BUCKET, "left").select(
         *BUCKET, F.coalesce("stored_size", F.lit(0).cast("long")).alias("stored_size")
     )
-    sized = keep(changes.join(touched_sizes, BUCKET), "changes")
+    sized = changes.join(touched_sizes, BUCKET)
     sized = scans.running_sum(sized, [*BUCKET, "epoch"], "seq", "dsum", "_run", chunked)
     sized = sized.withColumn(
         "new_size",
         F.col("_run") + F.when(F.col("epoch") == 0, F.col("stored_size")).otherwise(F.lit(0).cast("long")),
     ).drop("_run")
-    sized = keep(sized, "sized")
 
     epoch_ends = sized.groupBy(*BUCKET, "epoch").agg(
         F.sum("dsum").alias("_changes"), F.max("stored_size").alias("_stored")
