@@ -28,6 +28,25 @@ def first_accepted(values: DataFrame, action: str) -> DataFrame:
     return of_action.join(firsts, [*BUCKET, "seq"], "left_semi")
 
 
+def scan_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Stored members of just the given (env, bucket_id) buckets.
+
+    A semi join from members: the bucket list is the side Spark may broadcast,
+    so members are filtered where they are read and never shuffled for it.
+    """
+    return members.join(buckets.select(*BUCKET).distinct(), BUCKET, "left_semi")
+
+
+def bucket_counts(members: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
+    """Member count per stored bucket, plus 0 for requested buckets without rows."""
+    sizes = bucket_sizes(members)
+    if buckets is None:
+        return sizes
+    return sizes.join(buckets.select(*BUCKET).distinct(), BUCKET, "full").select(
+        *BUCKET, F.coalesce("members", F.lit(0).cast("long")).alias("members")
+    )
+
+
 def stored_matches(members: DataFrame, values: DataFrame) -> DataFrame:
     """Stored members whose key some value names (a semi join from members)."""
     return members.join(values.select(*KEY).distinct(), KEY, "left_semi")

@@ -63,16 +63,13 @@ def scan_buckets(spark: SparkSession, root: str) -> DataFrame:
     execution may broadcast, so members are filtered where they are read.
     """
     t = Tables(spark, root)
-    return t.members().join(named_buckets(_checked(t)), BUCKET, "left_semi")
+    return S.scan_buckets(t.members(), named_buckets(_checked(t)))
 
 
 def bucket_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored member count of every stored or requested bucket (0 when empty)."""
     t = Tables(spark, root)
-    sizes = S.bucket_sizes(t.members())
-    return sizes.join(named_buckets(_checked(t)), BUCKET, "full").select(
-        *BUCKET, F.coalesce("members", F.lit(0).cast("long")).alias("members")
-    )
+    return S.bucket_counts(t.members(), named_buckets(_checked(t)))
 
 
 def _first_values(t: Tables, action: str) -> tuple[DataFrame, DataFrame]:

@@ -211,6 +211,14 @@ def daily_bucket_sizes(spark: SparkSession, root: str) -> DataFrame:
     return audit.daily_sizes(spark.read.parquet(job.receipts_dir))
 
 
+def bucket_size_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every accepted request with its bucket's size before and after it: a
+    per-change series of each list's size, finer than the daily one."""
+    t = Tables(spark, root)
+    job = start_replay(spark, t.members(), t.requests(), "bucket_size_history")
+    return audit.size_history(job.replay)
+
+
 def requests_to_unknown_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Accepted requests naming a bucket that has no stored rows."""
     t = Tables(spark, root)

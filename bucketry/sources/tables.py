@@ -51,6 +51,21 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.load(path)
 
 
+def read_requests(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Load action requests (seq, ts, action, params, payload) with the declared schema.
+
+    ``fmt`` is ``parquet`` or ``json`` (JSON lines, one request object per
+    line, ``ts`` as an ISO-8601 string); ``streaming`` reads the folder as a
+    stream of its files.
+    """
+    if streaming:
+        return read_stream(spark, path, schemas.REQUESTS, files_per_batch, fmt)
+    if fmt == "json":
+        return spark.read.schema(schemas.REQUESTS).option("mode", "PERMISSIVE").json(path)
+    return read_declared(spark, path, schemas.REQUESTS, fmt)
+
+
 class Tables:
     """The input tables of one folder, ``<root>/<name>.parquet``."""
 

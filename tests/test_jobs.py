@@ -397,3 +397,11 @@ def test_payload_quantiles(spark, world):
         for q, value in zip((0.5, 0.9, 0.99), got[action]):
             ranks = [r for r in range(1, n + 1) if sizes[r - 1] == value]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_bucket_size_history(spark, world):
+    got = {r["seq"]: (r["env"], r["bucket_id"], r["action"], r["size_before"], r["size_after"], r["ts"])
+           for r in replaying.bucket_size_history(spark, world["root"]).collect()}
+    expected = {seq: (env, bid, action, len(before), len(after), world["ts"][seq])
+                for seq, env, bid, action, before, after in world["history"]}
+    assert got == expected

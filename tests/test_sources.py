@@ -64,7 +64,7 @@ def test_feed_parsing_and_quarantine(spark):
 # List files made up for the test: (path, modified second, content, accepted?).
 FILES = [
     ("/landing/lists/prod/bucket-replace/bucket_id=7/a.txt", 5, b"A\nb\n", True),
-    ("/landing/lists/dev/bucket-add/bucket_id=+7/b.txt", 5, "﻿x\r\ny".encode(), True),
+    ("/landing/lists/dev/bucket-add/bucket_id=+7/b.txt", 5, "\ufeffx\r\ny".encode(), True),
     ("/landing/lists/prod/bucket-add/bucket_id=007/c.txt", 1, b"\n\n", True),
     ("/landing/lists/prod/bucket-add/bucket_id=abc/d.txt", 2, b"a", False),
     ("/landing/lists/prod/bucket-add/bucket_id=/e.txt", 2, b"a", False),
@@ -142,3 +142,17 @@ def test_database_round_trip(spark):
     too_long = spark.createDataFrame([("prod", 1, "y" * 40)], schemas.MEMBERS)
     with pytest.raises(Exception):
         jdbc.export_members(too_long, url, "NARROW", writers=1, value_chars=10)
+
+
+def test_requests_from_json_lines(spark):
+    from bucketry.sources.tables import read_requests
+
+    rows = [(1, dt.datetime(2026, 3, 1, 0, 0, 1), "bucket-add", {"bucket_id": "7"}, "a\nb"),
+            (2, None, "BUCKET-DELETE", {"bucket_id": "7", "isdev": "1"}, None)]
+    folder = f"{new_run_dir(spark, 'test-json')}/requests"
+    spark.createDataFrame(rows, schemas.REQUESTS).write.json(folder)
+    back = read_requests(spark, folder, fmt="json")
+    assert back.schema == schemas.REQUESTS
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    stream = read_requests(spark, folder, fmt="json", streaming=True)
+    assert stream.isStreaming
