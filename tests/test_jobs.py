@@ -405,3 +405,26 @@ def test_bucket_size_history(spark, world):
     expected = {seq: (env, bid, action, len(before), len(after), world["ts"][seq])
                 for seq, env, bid, action, before, after in world["history"]}
     assert got == expected
+
+
+def test_file_reload_receipts(spark, world):
+    from bucketry.plans import ingest
+    from bucketry.sources import list_files as LF
+    from bucketry.sources.tables import Tables
+
+    files = Tables(spark, world["root"]).list_files()
+    requests = LF.as_requests(LF.accepted_files(files)).collect()
+    log = [(r["seq"], r["action"], r["params"], r["payload"]) for r in requests]
+    final, expected = model.replay(world["members"], log)
+    path_of = {r["seq"]: r["path"] for r in requests}
+    got = {r["path"]: r.asDict() for r in ingest.file_reload_receipts(spark, world["root"]).collect()}
+    assert len(got) == files.count()
+    for seq, e in expected.items():
+        row = got[path_of[seq]]
+        for k in ("env", "bucket_id", "status", "error_id", "old_values_count", "new_values_count",
+                  "added_count", "deleted_count"):
+            assert row[k] == e[k], (seq, k)
+    rejected = set(got) - set(path_of.values())
+    assert all(got[p]["error_id"] == "REJECTED_FILE" and got[p]["seq"] is None for p in rejected)
+    members = ingest.reload_buckets_from_files(spark, world["root"])
+    assert {tuple(r) for r in members.collect()} == final
