@@ -31,7 +31,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketry import schemas
@@ -189,7 +189,7 @@ def _receipts(checked: DataFrame, sized: DataFrame) -> DataFrame:
     )
 
 
-def _error_message(error_id) -> "F.Column":
+def _error_message(error_id: Column) -> Column:
     expr = F.lit(None).cast("string")
     for eid, message in C.ERROR_MESSAGES.items():
         expr = F.when(error_id == eid, F.lit(message)).otherwise(expr)
