@@ -428,3 +428,25 @@ def test_file_reload_receipts(spark, world):
     assert all(got[p]["error_id"] == "REJECTED_FILE" and got[p]["seq"] is None for p in rejected)
     members = ingest.reload_buckets_from_files(spark, world["root"])
     assert {tuple(r) for r in members.collect()} == final
+
+
+def test_written_outputs_round_trip(spark, world):
+    from bucketry.plans.replaying import apply_log
+    from bucketry.sources import snapshots
+    from bucketry.sources.tables import Tables
+
+    t = Tables(spark, world["root"])
+    job = apply_log(spark, t.members(), t.requests(), "test-outputs")
+    bodies = [json.loads(line[0]) for line in spark.read.text(f"{job.run_dir}/envelopes").collect()]
+    assert len(bodies) == len(world["receipts"])
+    assert Counter(b["status"] for b in bodies) == Counter(e["status"] for e in world["receipts"].values())
+    counters = dict(rows(spark.read.parquet(f"{job.run_dir}/counters")))
+    expected = _counters(world["checks"].values())
+    assert counters == {k: expected.get(k, 0) for k in counters}
+    rejected = {r["seq"] for r in spark.read.parquet(f"{job.run_dir}/rejected").collect()}
+    assert rejected == {s for s, c in world["checks"].items() if c["status"] == 0}
+    members = snapshots.read_snapshot(spark, job.members_dir)
+    assert {tuple(r) for r in members.collect()} == world["final"]
+    emptied = {(e, b) for e, b, _ in world["members"]} - {(e, b) for e, b, _ in world["final"]}
+    assert not {(r[0], r[1]) for r in members.collect()} & emptied
+    assert snapshots.snapshot_meta(spark, job.members_dir)["high_water_seq"] == max(world["first"])
