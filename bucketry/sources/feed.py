@@ -47,7 +47,9 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     params_type, payload_type, ts_type = _type_of(v, "$.params"), _type_of(v, "$.payload"), _type_of(v, "$.ts")
     params_any = F.try_variant_get(v, "$.params", "map<string,variant>")
     ts_text = F.try_variant_get(v, "$.ts", "string")
-    ts_value = F.when(ts_text.rlike(TS_PATTERN), ts_text.try_cast("timestamp"))
+    # A time without zone is UTC, whatever the session time zone.
+    zoned = F.when(ts_text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z"), ts_text).otherwise(F.concat(ts_text, F.lit("Z")))
+    ts_value = F.when(ts_text.rlike(TS_PATTERN), zoned.try_cast("timestamp"))
     good_ts = ts_type.isNull() | (ts_type == "VOID") | ((ts_type == "STRING") & ts_value.isNotNull())
     # Any unknown (null) check counts as a failed one.
     good = F.coalesce(
