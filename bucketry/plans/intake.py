@@ -16,7 +16,7 @@ from bucketry.session import new_run_dir
 from bucketry.sources import snapshots
 from bucketry.sources.tables import Tables
 
-# Reference SQL (DuckDB, tables as views) for the jobs whose result plain SQL
+# Checking SQL (DuckDB, tables as views) for the jobs whose result plain SQL
 # can state exactly; tests compare the jobs with them.
 
 LOAD_REQUESTS_SQL = """

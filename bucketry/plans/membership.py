@@ -17,7 +17,7 @@ from bucketry.sources.tables import Tables
 
 BUCKET = schemas.BUCKET_KEY
 
-# Reference SQL (DuckDB, tables as views); tests compare the jobs with them.
+# Checking SQL (DuckDB, tables as views); tests compare the jobs with them.
 _NAMED_BUCKETS_SQL = """
 WITH r AS (SELECT DISTINCT ON (seq) seq, action, params FROM action_requests),
 n AS (
