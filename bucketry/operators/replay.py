@@ -114,9 +114,17 @@ def replay(members: DataFrame, checked: DataFrame, bounds: Sequence = (),
         F.explode(F.array_distinct("decoded")).alias("bucket_value"),
     ).withColumn("present", (F.col("action") != C.ACTION_DELETE).cast("long"))
 
-    # Which values logged in epoch 0 were stored before the log.
+    # Which values logged in epoch 0 were stored before the log.  Members are
+    # first cut to the touched buckets (a bucket-level list, small enough to
+    # broadcast long after the logged keys are not), so only those buckets'
+    # members can ever take part in a key-level shuffle.
+    touched_buckets = accepted.select(*BUCKET).distinct()
     logged0 = events.where(F.col("epoch") == 0).select(*KEY).distinct()
-    stored_logged = members.join(logged0, KEY, "left_semi").withColumn("_stored", F.lit(1).cast("long"))
+    stored_logged = (
+        members.join(touched_buckets, BUCKET, "left_semi")
+        .join(logged0, KEY, "left_semi")
+        .withColumn("_stored", F.lit(1).cast("long"))
+    )
     events = events.join(stored_logged, KEY, "left").withColumn(
         "initial",
         F.when(F.col("epoch") == 0, F.coalesce(F.col("_stored"), F.lit(0).cast("long")))
