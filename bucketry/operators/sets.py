@@ -48,8 +48,14 @@ def bucket_counts(members: DataFrame, buckets: DataFrame | None = None) -> DataF
 
 
 def stored_matches(members: DataFrame, values: DataFrame) -> DataFrame:
-    """Stored members whose key some value names (a semi join from members)."""
-    return members.join(values.select(*KEY).distinct(), KEY, "left_semi")
+    """Stored members whose key some value names (a semi join from members).
+
+    Members are first cut to the named buckets (a bucket-level list that
+    stays small enough to broadcast), so a key-level shuffle, if the values
+    are too many to broadcast, only ever moves those buckets' members.
+    """
+    named = members.join(values.select(*BUCKET).distinct(), BUCKET, "left_semi")
+    return named.join(values.select(*KEY).distinct(), KEY, "left_semi")
 
 
 def bucket_add(members: DataFrame, values: DataFrame) -> DataFrame:
