@@ -219,6 +219,14 @@ def bucket_size_history(spark: SparkSession, root: str) -> DataFrame:
     return audit.size_history(job.replay)
 
 
+def stale_dev_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Dev copies that fell behind their prod original during the log, to warn
+    before trusting tests run against dev."""
+    t = Tables(spark, root)
+    job = start_replay(spark, t.members(), t.requests(), "stale_dev_copies")
+    return audit.stale_dev_copies(job.replay)
+
+
 def requests_to_unknown_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Accepted requests naming a bucket that has no stored rows."""
     t = Tables(spark, root)

@@ -450,3 +450,19 @@ def test_written_outputs_round_trip(spark, world):
     emptied = {(e, b) for e, b, _ in world["members"]} - {(e, b) for e, b, _ in world["final"]}
     assert not {(r[0], r[1]) for r in members.collect()} & emptied
     assert snapshots.snapshot_meta(spark, job.members_dir)["high_water_seq"] == max(world["first"])
+
+
+def test_stale_dev_copies(spark, world):
+    last = {}
+    for seq, env, bid, *_ in world["history"]:
+        last[(env, bid)] = seq
+    sizes = _sizes(world["final"])
+    both = {b for e, b in sizes if e == "prod" and ("dev", b) in sizes}
+    expected = {}
+    for b in both:
+        p, d = last.get(("prod", b)), last.get(("dev", b))
+        if p is not None and (d is None or p > d):
+            expected[b] = (p, d, sizes[("prod", b)], sizes[("dev", b)])
+    got = {r["bucket_id"]: (r["prod_last_seq"], r["dev_last_seq"], r["prod_members"], r["dev_members"])
+           for r in replaying.stale_dev_copies(spark, world["root"]).collect()}
+    assert got == expected
