@@ -59,9 +59,9 @@ def write_archives(pages: DataFrame, archive_bytes: int = 64 << 20, least_bytes:
     revisits = stash(revisits, "warc-revisits")
     folder = new_run_dir(spark, "warc")
     size = F.octet_length(html)
-    largest = known.agg(F.max("bytes")).first()[0]
+    largest = known.agg(F.max("bytes")).first()[0] or 0
     below, upto = -1, 16 << 10
-    while largest is not None and below < largest:
+    while below < largest:
         part = pages.select("page_id", "url", html.alias("html")).where((size > below) & (size <= upto))
         part = part.join(revisits, F.col("page_id") == F.col("id"), "left")
         again = F.col("first_id").isNotNull()
