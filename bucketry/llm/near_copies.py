@@ -17,12 +17,13 @@ link when the Jaccard similarity of their sets is at least ``LEAST`` percent.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketry.llm.count_tree import CountTree
@@ -36,37 +37,63 @@ COUNTERS = 1 << 20
 SLICE = 1 << 14
 HOT = 20_000
 BLOCK = 4096
+SLOTS = 1 << 22
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SPACE = re.compile(rb"[ \t-\r]")
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, kept by a worker process; forgotten when too many."""
+_IN_WORD = np.ones(256, bool)
+_IN_WORD[[32, *range(9, 14)]] = False
+# A random number for each byte, the same for A to Z as for a to z.
+_BYTES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTES[65:91] = _BYTES[97:123]
+_POWERS = np.cumprod(np.full(1 << 12, _FACTOR, np.uint64))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ (codes >> np.uint64(32))) * _FACTOR
+    return codes ^ (codes >> np.uint64(29))
 
-_hashes = _WordHashes()
+
+def _word_codes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word: its bytes' numbers times powers of an odd factor, added up."""
+    data = np.frombuffer(text, np.uint8)
+    inside = _IN_WORD[data]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    if not len(edges):
+        return np.zeros(0, np.uint64)
+    lengths = edges[1::2] - edges[::2]
+    starts = np.cumsum(lengths) - lengths
+    longest = int(lengths.max())
+    powers = _POWERS if longest <= len(_POWERS) else np.cumprod(np.full(longest, _FACTOR, np.uint64))
+    places = np.arange(starts[-1] + lengths[-1]) - np.repeat(starts, lengths)
+    return _mixed(np.add.reduceat(_BYTES[data[inside]] * powers[places], starts))
 
 
-def shingles(text: bytes | None, width: int = WIDTH) -> np.ndarray:
+def shingles(text: bytes | None, width: int = WIDTH, part: int = 1 << 22) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``width`` words, A to Z in lower case.
 
     A shorter text is one run; a text without words has none.
     """
-    words = (text or b"").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    width = min(width, len(words))
-    runs = np.full(len(words) - width + 1, width, np.uint64)
+    text = text or b""
+    if len(text) <= part:
+        codes = _word_codes(text)
+    else:  # in parts that end at white space
+        found, at = [], 0
+        while at < len(text):
+            end = _SPACE.search(text, at + part)
+            end = end.end() if end else len(text)
+            found.append(_word_codes(text[at:end]))
+            at = end
+        codes = np.concatenate(found)
+    if not len(codes):
+        return codes
+    width = min(width, len(codes))
+    runs = np.full(len(codes) - width + 1, width, np.uint64)
     for i in range(width):
-        runs = (runs ^ codes[i:len(codes) - width + 1 + i]) * _FACTOR
-        runs ^= runs >> np.uint64(31)
-    return np.unique(runs)
+        runs = _mixed(runs + codes[i:len(codes) - width + 1 + i])
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -78,14 +105,15 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            rows = []
+            rows, places = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingles(text.as_py(), width)
-                np.add.at(members, (found % np.uint64(COUNTERS)).astype(np.int64), 1)
+                places.append((found % np.uint64(COUNTERS)).astype(np.int64))
                 groups = np.bincount((found >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
                 rows.append((doc_id, xxhash.xxh3_128_hexdigest(found.tobytes()), len(found),
                              groups.astype("<u4").tobytes(), None, None))
             if rows:
+                members += np.bincount(np.concatenate(places), minlength=COUNTERS)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
         rows = [(None, None, None, None, i, members[at:at + SLICE].astype("<i8").tobytes())
                 for i, at in enumerate(range(0, COUNTERS, SLICE))]
@@ -126,7 +154,8 @@ def _first_members(docs: DataFrame, counts: np.ndarray, width: int, least: int)
                 found = shingles(text.as_py(), width)
                 seen = times[(found % np.uint64(COUNTERS)).astype(np.int64)]
                 n = len(found) - -(-least * len(found) // 100) + 1 if len(found) else 0
-                first = np.lexsort((found, seen))[:n]
+                # By count, then by hash: ``found`` is sorted, and equal keys keep their order.
+                first = np.argsort(seen, kind="stable")[:n]
                 members.append(found[first].view(np.int64))
                 common.append(seen[first] >= HOT)
                 salts.append(int(found.sum() >> np.uint64(33)) % (seen[first] // HOT + 1))
@@ -142,16 +171,40 @@ def _first_members(docs: DataFrame, counts: np.ndarray, width: int, least: int)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(doc_id, members) for the documents in ``wanted``."""
+    """(doc_id, members) for the documents in ``wanted`` (doc_id), and perhaps some others.
+
+    The texts are not moved: a bitmap of ``SLOTS`` hashed ids, of one size for
+    any number of documents, is sent to them.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    there = F.getbit(byte, place % 8) == 1
+
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(t.as_py(), width).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     members = F.arrow_udf(run, "array<bigint>").asNondeterministic()(F.col("text").cast("binary"))
-    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("doc_id", members.alias("members"))
+    return docs.select("doc_id", "text", F.bitmap_bucket_number(slot).alias("bucket")).join(
+        F.broadcast(stash(bits, "near-wanted")), "bucket").where(there).select("doc_id", members.alias("members"))
+
+
+def _may_match(least: int, x: str, y: str) -> Column:
+    """Whether the group counts ``x`` and ``y`` allow the similarity."""
+    def run(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(v.to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for v in (xs, ys))
+        return pa.array((100 + least) * np.minimum(x, y).sum(axis=1) >= least * (x.sum(axis=1) + y.sum(axis=1)))
+
+    return F.arrow_udf(run, "boolean")(x, y)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, least: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
+    pairs = stash(pairs, "near-pairs")
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    sets = stash(_sets(docs, ids, width), "near-sets")
     x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
     shared = F.size(F.array_intersect("x", "y"))
     return pairs.join(x, "a").join(y, "b").where(
@@ -229,7 +282,6 @@ def group_near_copies(docs: DataFrame, width: int = WIDTH, least: int = LEAST) -
         "last", F.max("doc_id").over(same)).where("common or hub < last")
     met = stash(met.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").select(
         "member", "common", "doc_id", "hub"), "near-meetings")
-    sets = stash(_sets(docs, met.select("doc_id").distinct(), width), "near-sets")
 
     # First round: each document with the hub that it meets most often, and
     # the hubs of one common member with the first of them.
@@ -238,16 +290,20 @@ def group_near_copies(docs: DataFrame, width: int = WIDTH, least: int = LEAST) -
     hubs = met.where("common").select("member", "hub").distinct()
     tops = hubs.join(hubs.groupBy("member").agg(F.min("hub").alias("b")), "member").where("b < hub")
     pairs = best.toDF("a", "b").union(tops.select(F.col("hub").alias("a"), "b")).distinct()
-    joined = components(_similar(pairs, sets, least))
-    joined = stash(joined, "near-groups")
+    pairs = pairs.join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b").where(_may_match(least, "x", "y"))
+    joined = stash(components(_similar(pairs.select("a", "b"), docs, width, least)), "near-groups")
 
-    # Second round: members whose documents are still apart.
+    # Second round: members whose documents are still apart.  Members with the
+    # same documents, as those of a shared passage, lead to the same pairs.
     grouped = met.select("member", "doc_id").join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "member", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    open_members = grouped.groupBy("member").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
-        "x < y").select("member")
+    same_docs = [F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("ids"),
+                 F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("more_ids")]
+    open_members = grouped.groupBy("member").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), *same_docs).where("x < y").groupBy(
+        "n", "ids", "more_ids").agg(F.min("member").alias("member")).select("member")
     rows = grouped.join(open_members, "member").join(nodes, F.col("doc_id") == F.col("node")).drop("node")
-    more = _similar(_apart(rows, least), sets, least)
+    more = _similar(_apart(rows, least), docs, width, least)
     found = components(more.union(joined.select("node", "component")))
     return signed.join(found.toDF("node", "component"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
