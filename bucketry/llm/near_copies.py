@@ -211,54 +211,89 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, least: int) -> DataF
         100 * shared >= least * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def _apart(rows: DataFrame, least: int) -> DataFrame:
-    """Pairs (a, b) of documents in different components that share a member and may be similar.
+def _apart(rows: DataFrame, sizes: DataFrame, least: int, best: bool) -> DataFrame:
+    """Pairs (a, b) of documents in different components that share members and may be similar.
 
-    ``rows`` has member, doc_id, component and counts.  A member's documents are
-    dealt into blocks, and each pair of blocks is searched on its own.
+    ``rows`` has member, weight, doc_id, component and counts; ``sizes`` has
+    node and n.  A member's documents are dealt into blocks, and each pair of
+    blocks is searched on its own; with ``best``, only for each document's most
+    promising partner there.
     """
-    sizes = rows.groupBy("member").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = rows.groupBy("member").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = rows.join(sizes, "member").withColumn("block", block).withColumn(
+    rows = rows.join(blocks, "member").withColumn("block", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("member", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                       "doc_id", "component", "counts")
+                       "weight", "doc_id", "component", "counts")
 
-    def search(ids: np.ndarray, parts: np.ndarray, counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(np.unique(parts)) < 2:
-            return ids[:0], ids[:0]
+    def search(weight: int, ids: np.ndarray, parts: np.ndarray, counts: list[bytes]) -> np.ndarray:
+        if (parts == parts[0]).all():
+            return np.zeros((0, 3), np.int64)
         points = np.frombuffer(b"".join(counts), "<u4").reshape(len(ids), GROUPS)
         a, b = CountTree(points).pairs(least, 100)
         apart = parts[a] != parts[b]
-        return np.minimum(ids[a], ids[b])[apart], np.maximum(ids[a], ids[b])[apart]
+        a, b = a[apart], b[apart]
+        if best and len(a):
+            total = points.sum(axis=1, dtype=np.int64)
+            shared = np.concatenate([np.minimum(points[a[k:k + 65536]], points[b[k:k + 65536]]).sum(axis=1)
+                                     for k in range(0, len(a), 65536)])
+            order = np.argsort(-shared / (total[a] + total[b]), kind="stable")
+            a, b = a[order], b[order]
+            chosen = np.unique(np.concatenate([np.unique(x, return_index=True)[1] for x in (a, b)]))
+            a, b = a[chosen], b[chosen]
+        return np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), np.full(len(a), weight)], axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, parts, counts = None, [], [], []
-        found: list[tuple[np.ndarray, np.ndarray]] = []
+        found: list[np.ndarray] = []
 
         def table() -> pa.RecordBatch:
-            pairs = np.unique(np.concatenate([np.stack(p, axis=1) for p in found]), axis=0)
+            pairs = np.concatenate(found)
             found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], ["a", "b", "weight"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[:3] != key:
+                if row[:4] != key:
                     if len(ids) > 1:
-                        found.append(search(np.array(ids), np.array(parts), counts))
-                    key, ids, parts, counts = row[:3], [], [], []
-                    if sum(len(p[0]) for p in found) > 100_000:
+                        found.append(search(key[3], np.array(ids), np.array(parts), counts))
+                    key, ids, parts, counts = row[:4], [], [], []
+                    if sum(map(len, found)) > 100_000:
                         yield table()
-                ids.append(row[3])
-                parts.append(row[4])
-                counts.append(row[5])
+                ids.append(row[4])
+                parts.append(row[5])
+                counts.append(row[6])
         if len(ids) > 1:
-            found.append(search(np.array(ids), np.array(parts), counts))
+            found.append(search(key[3], np.array(ids), np.array(parts), counts))
         if found:
             yield table()
 
     keys = ["member", "i", "j"]
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a bigint, b bigint").distinct()
+    pairs = rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a bigint, b bigint, weight bigint")
+    # Of two sets, take the one whose first members end earlier in the common
+    # order.  Those that it did not meet among the other's first members are
+    # missing there, so the two share at most its later members and those met.
+    pairs = pairs.groupBy("a", "b").agg(F.sum("weight").alias("met")).join(sizes.toDF("a", "x"), "a").join(
+        sizes.toDF("b", "y"), "b")
+    later = F.greatest(*[F.ceil(F.col(n) * least / 100) - 1 for n in ("x", "y")])
+    return pairs.where((100 + least) * (later + F.col("met")) >= least * (F.col("x") + F.col("y"))).select("a", "b")
+
+
+def _still_apart(met: DataFrame, joined: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The documents of members that lie in several components: input of ``_apart``.
+
+    Members with the same documents, as those of a shared passage, lead to the
+    same pairs; one of them stands for all, with their number as its weight.
+    """
+    grouped = met.select("member", "doc_id").join(joined, F.col("doc_id") == F.col("node"), "left").select(
+        "member", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    same_docs = [F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("ids"),
+                 F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("more_ids")]
+    members = grouped.groupBy("member").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), *same_docs).where("x < y").groupBy(
+        "n", "ids", "more_ids").agg(F.min("member").alias("member"), F.count("*").alias("weight"))
+    return grouped.join(members.select("member", "weight"), "member").join(
+        nodes, F.col("doc_id") == F.col("node")).drop("node")
 
 
 def group_near_copies(docs: DataFrame, width: int = WIDTH, least: int = LEAST) -> DataFrame:
@@ -293,19 +328,14 @@ def group_near_copies(docs: DataFrame, width: int = WIDTH, least: int = LEAST) -
     pairs = pairs.join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b").where(_may_match(least, "x", "y"))
     joined = stash(components(_similar(pairs.select("a", "b"), docs, width, least)), "near-groups")
 
-    # Second round: members whose documents are still apart.  Members with the
-    # same documents, as those of a shared passage, lead to the same pairs.
-    grouped = met.select("member", "doc_id").join(joined, F.col("doc_id") == F.col("node"), "left").select(
-        "member", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    same_docs = [F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("ids"),
-                 F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("more_ids")]
-    open_members = grouped.groupBy("member").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), *same_docs).where("x < y").groupBy(
-        "n", "ids", "more_ids").agg(F.min("member").alias("member")).select("member")
-    rows = grouped.join(open_members, "member").join(nodes, F.col("doc_id") == F.col("node")).drop("node")
-    more = _similar(_apart(rows, least), docs, width, least)
-    found = components(more.union(joined.select("node", "component")))
-    return signed.join(found.toDF("node", "component"), "node", "left").select(
+    # Later rounds: members whose documents are still apart, first with the most
+    # promising partners only, which joins groups of copies, then with all.
+    sizes = stash(signed.where("doc_id = node").select("node", "n_shingles").distinct(), "near-sizes")
+    for best in (True, False):
+        rows = _still_apart(met, joined, nodes)
+        more = _similar(_apart(rows, sizes, least, best), docs, width, least)
+        joined = stash(components(more.union(joined.select("node", "component"))), "near-groups")
+    return signed.join(joined, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
 
 
