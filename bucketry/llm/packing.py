@@ -10,7 +10,9 @@ minimum over a sliding range, which a monotone queue gives in constant time.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 
@@ -32,6 +34,12 @@ _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+")
 _ODD = re.compile(r"[^!-&(-;=-~À-ÖØ-öø-ÿ]")
 
 
+# A byte-level vocabulary writes each byte as one character: itself if it can be
+# seen in Latin-1, else one of those from U+0100 on, in turn.
+_SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SEEN)}
+
+
 class WordTokens(dict):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
@@ -40,12 +48,12 @@ class WordTokens(dict):
     new, tokenized; the memory is cleared when it holds ``most`` words.
     """
 
-    def __init__(self, definition: str, most: int = 300_000):
+    def __init__(self, definition: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.most, self.parts = Tokenizer.from_str(definition), most, {}
-        self.split = self.tokenizer.pre_tokenizer
+        self.model = self.tokenizer.model
         ends = {i for token, i in self.tokenizer.get_vocab().items()
                 if token.removesuffix("</w>")[-1:] in {".", "!", "?"} and token.endswith("</w>")}
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -56,8 +64,9 @@ class WordTokens(dict):
         if ids is None:
             if len(self.parts) >= self.most:
                 self.parts.clear()
-            tokens = (t for piece, _ in self.split.pre_tokenize_str(part) for t in self.tokenizer.model.tokenize(piece))
-            ids = self.parts[part] = np.array([t.id for t in tokens], "<u4").tobytes()
+            signs = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            tokens = self.model.tokenize(signs)
+            ids = self.parts[part] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return ids
 
     def __missing__(self, raw: bytes) -> bytes:
@@ -78,11 +87,17 @@ class WordTokens(dict):
 _loaded: dict[int, WordTokens] = {}  # by a worker process, for all its tasks
 
 
-def windows(places: list[int], penalties: list[int], length: int) -> list[int]:
+def rest_cost(rest: int, length: int) -> int:
+    """Cost of the last tokens: padding, or cuts into powers of two, which need none."""
+    return min(length - rest, MIDDLE_PENALTY * (rest.bit_count() - 1))
+
+
+def windows(places: list[int], penalties: list[int], length: int, ends: bool = False) -> list[int]:
     """The cuts (some of ``places``, the first and last included) of least cost.
 
     ``places`` ascend by at most ``length``.  A window costs the tokens that it
-    lacks to ``length``, and the penalty of the place where it ends.
+    lacks to ``length``, and the penalty of the place where it ends.  When the
+    stream ``ends`` here, the last window costs ``rest_cost``.
     """
     costs, before = [0] * len(places), [0] * len(places)
     queue: deque[tuple[int, int]] = deque([(places[0], 0)])  # (cost + place, number), rising
@@ -98,6 +113,9 @@ def windows(places: list[int], penalties: list[int], length: int) -> list[int]:
             queue.pop()
         queue.append((key, j))
     cuts, j = [places[-1]], len(places) - 1
+    if ends:
+        near = range(bisect_left(places, places[-1] - length), j)
+        before[j] = min(near, key=lambda i: costs[i] + rest_cost(places[-1] - places[i], length))
     while j:
         j = before[j]
         cuts.append(places[j])
@@ -105,10 +123,10 @@ def windows(places: list[int], penalties: list[int], length: int) -> list[int]:
 
 
 def split_last(cuts: list[int], length: int) -> list[int]:
-    """Cut the last window into powers of two, which need no padding, if that is cheaper."""
+    """Cut the last window into powers of two if that is cheaper than padding."""
     start, end = cuts[-2:]
     rest = end - start
-    if length - rest > MIDDLE_PENALTY * (rest.bit_count() - 1):
+    if length - rest > rest_cost(rest, length):
         for bit in range(rest.bit_length() - 1, -1, -1):
             if rest >> bit & 1:
                 start += 1 << bit
@@ -145,7 +163,7 @@ class Packer:
 
     def finish(self) -> Iterator[tuple]:
         if self.total > self.places[0]:
-            yield from self._emit(split_last(windows(self.places, self.penalties, self.length), self.length))
+            yield from self._emit(split_last(windows(self.places, self.penalties, self.length, ends=True), self.length))
 
     def _emit(self, cuts: list[int]) -> Iterator[tuple]:
         for start, end in zip(cuts, cuts[1:]):
