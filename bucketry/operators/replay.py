@@ -38,6 +38,7 @@ from bucketry import schemas
 from bucketry.functions import cleaning as C
 from bucketry.operators import scans
 from bucketry.operators.requests import check_requests, distinct_requests
+from bucketry.operators.sets import bucket_list, without_values
 
 BUCKET = schemas.BUCKET_KEY
 KEY = schemas.MEMBER_KEY
@@ -118,7 +119,7 @@ def replay(members: DataFrame, checked: DataFrame, bounds: Sequence = (),
     # first cut to the touched buckets (a bucket-level list, small enough to
     # broadcast long after the logged keys are not), so only those buckets'
     # members can ever take part in a key-level shuffle.
-    touched_buckets = accepted.select(*BUCKET).distinct()
+    touched_buckets = bucket_list(accepted)
     logged0 = events.where(F.col("epoch") == 0).select(*KEY).distinct()
     stored_logged = (
         members.join(touched_buckets, BUCKET, "left_semi")
@@ -206,12 +207,12 @@ def _error_message(error_id: Column) -> Column:
 
 def _final_members(members: DataFrame, events: DataFrame, sized: DataFrame) -> DataFrame:
     last_epoch = sized.groupBy(*BUCKET).agg(F.max("epoch").alias("last_epoch"))
-    replaced = last_epoch.where(F.col("last_epoch") > 0).select(*BUCKET)
+    replaced = bucket_list(last_epoch.where(F.col("last_epoch") > 0))
     final_state = events.groupBy(*BUCKET, "epoch", "bucket_value").agg(
         F.max_by("present", "seq").alias("final"), F.max("initial").alias("stored")
     )
-    removed0 = final_state.where((F.col("epoch") == 0) & (F.col("final") == 0)).select(*KEY)
-    kept = members.join(replaced, BUCKET, "left_anti").join(removed0, KEY, "left_anti")
+    removed0 = final_state.where((F.col("epoch") == 0) & (F.col("final") == 0) & (F.col("stored") == 1)).select(*KEY)
+    kept = without_values(members.join(replaced, BUCKET, "left_anti"), bucket_list(removed0), removed0)
     added = (
         final_state.join(last_epoch, BUCKET)
         .where(

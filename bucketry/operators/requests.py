@@ -91,9 +91,10 @@ def check_requests(requests: DataFrame, collation: str | None = None) -> DataFra
 
 def validate_requests(raw: DataFrame) -> DataFrame:
     """One row per distinct seq: resolved action, bucket id, env, status and error id."""
-    return check_requests(distinct_requests(raw)).select(
-        "seq", "action", "env", "bucket_id", "status", "error_id"
-    )
+    # Copies are identical, so they can go after validation, when rows are small
+    # and no payload has to be shuffled.
+    checked = check_requests(raw).select("seq", "action", "env", "bucket_id", "status", "error_id")
+    return checked.dropDuplicates(["seq"])
 
 
 def normalize_values(raw: DataFrame) -> DataFrame:

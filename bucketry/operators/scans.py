@@ -125,26 +125,21 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str, o
     )
 
 
-def kth_smallest(values: DataFrame, column: str, k: int, accuracy: float = 1e-4):
-    """The exact ``k``-th smallest (1-based) of a column of distinct values.
+def kth_smallest(values: DataFrame, column: str, k: int, cuts: int = 64) -> int:
+    """The exact ``k``-th smallest (1-based) of an integer column.
 
-    Approximate quantiles bracket the answer in a narrow range; one count
-    gives the rank where the range starts, and a sort of just that range
-    (a small fraction of the rows) finds the value.  Only the answer comes
-    back to the driver.  Falls back to the whole column if the bracket misses.
+    Each pass counts the rows up to ``cuts`` evenly spaced numbers and keeps the
+    gap that holds the answer, so no rows are sorted or gathered.
     """
-    n = values.count()
+    c = F.col(column)
+    n, low, high = values.agg(F.count(c), F.min(c), F.max(c)).first()
     if not 1 <= k <= n:
         raise ValueError(f"k={k} outside 1..{n}")
-    q = k / n
-    lo_q, hi_q = max(0.0, q - 3 * accuracy), min(1.0, q + 3 * accuracy)
-    lo, hi = values.approxQuantile(column, [lo_q, hi_q], accuracy)
-    c = F.col(column)
-    below = values.where(c < F.lit(lo)).count() if lo_q > 0 else 0
-    inside = values.where((c >= F.lit(lo)) & (c <= F.lit(hi))) if hi_q < 1 else values.where(c >= F.lit(lo))
-    if lo_q == 0:
-        inside, below = values.where(c <= F.lit(hi)) if hi_q < 1 else values, 0
-    need = k - below
-    if need < 1 or need > inside.count():
-        inside, need = values, k
-    return inside.orderBy(column).offset(need - 1).limit(1).first()[0]
+    while low < high:
+        points = sorted({low + (high - low) * i // cuts for i in range(cuts)})
+        upto = values.agg(*[F.count_if(c <= F.lit(p)) for p in points]).first()
+        reached = [p for p, count in zip(points, upto) if count >= k]
+        passed = [p for p, count in zip(points, upto) if count < k]
+        high = min(reached, default=high)
+        low = max(passed, default=low - 1) + 1
+    return low

@@ -2,9 +2,10 @@
 
 ``values`` frames hold one row per (request, distinct decoded value) with the
 request's ``seq, env, bucket_id`` (see ``requests.accepted_values``), and at
-most one request per bucket.  Stored members stay on their side of every join:
-the log-sized side is the one Spark may broadcast (adaptive execution does it
-when the measured side is small) and members are never collected.
+most one request per bucket.  Stored members are cut by bucket first, against a
+bucket list that is written beforehand: Spark then knows its size and
+broadcasts it when it is small, so members of other buckets are not shuffled.
+Only the named buckets' members meet values.
 """
 
 from __future__ import annotations
@@ -13,11 +14,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketry import schemas
+from bucketry.session import new_run_dir
 
 BUCKET = schemas.BUCKET_KEY
 KEY = schemas.MEMBER_KEY
 
 
+def bucket_list(rows: DataFrame) -> DataFrame:
+    """The distinct buckets of ``rows``, written to the run folder and read back."""
+    path = new_run_dir(rows.sparkSession, "bucket-lists")
+    buckets = rows.select(*BUCKET).distinct()
+    buckets.write.parquet(path)
+    return rows.sparkSession.read.schema(buckets.schema).parquet(path)
+
+
+def without_values(members: DataFrame, buckets: DataFrame, values: DataFrame) -> DataFrame:
+    """Members minus ``values`` (keys), which all lie in ``buckets``.
+
+    Members of other buckets pass by the value-level join.
+    """
+    members = members.select(*KEY)
+    named = members.join(buckets, BUCKET, "left_semi").join(values.select(*KEY), KEY, "left_anti")
+    return members.join(buckets, BUCKET, "left_anti").unionByName(named)
+
+
 def first_accepted(values: DataFrame, action: str) -> DataFrame:
     """Keep the values of each bucket's accepted ``action`` request with the smallest seq.
 
@@ -34,7 +54,7 @@ def scan_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
     A semi join from members: the bucket list is the side Spark may broadcast,
     so members are filtered where they are read and never shuffled for it.
     """
-    return members.join(buckets.select(*BUCKET).distinct(), BUCKET, "left_semi")
+    return members.join(bucket_list(buckets), BUCKET, "left_semi")
 
 
 def bucket_counts(members: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
@@ -54,7 +74,7 @@ def stored_matches(members: DataFrame, values: DataFrame) -> DataFrame:
     stays small enough to broadcast), so a key-level shuffle, if the values
     are too many to broadcast, only ever moves those buckets' members.
     """
-    named = members.join(values.select(*BUCKET).distinct(), BUCKET, "left_semi")
+    named = members.join(bucket_list(values), BUCKET, "left_semi")
     return named.join(values.select(*KEY).distinct(), KEY, "left_semi")
 
 
@@ -66,12 +86,12 @@ def bucket_add(members: DataFrame, values: DataFrame) -> DataFrame:
 
 def bucket_delete(members: DataFrame, values: DataFrame) -> DataFrame:
     """Members minus the listed values; absent values change nothing."""
-    return members.select(*KEY).join(values.select(*KEY), KEY, "left_anti")
+    return without_values(members, bucket_list(values), values)
 
 
 def bucket_replace(members: DataFrame, values: DataFrame) -> DataFrame:
     """Each named bucket becomes exactly its values; other buckets stay."""
-    named = values.select(*BUCKET).distinct()
+    named = bucket_list(values)
     kept = members.select(*KEY).join(named, BUCKET, "left_anti")
     return kept.unionByName(values.select(*KEY).distinct())
 

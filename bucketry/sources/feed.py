@@ -5,7 +5,8 @@ own type, so the message schema is enforced exactly (a quoted seq is not a
 number, ``1.0`` is not an integer, a params value must be a string) with
 built-in expressions and no Python per row.
 
-A message is valid when it is one JSON object in which ``seq`` is a JSON
+A message is valid when it is exactly one JSON object, white space around it
+aside (a field name that occurs twice makes it ``not_json``), in which ``seq`` is a JSON
 integer that fits 64 bits, ``action`` a string, ``params`` an object of string
 values, ``payload`` a string, null or absent, and ``ts`` absent, null or an
 ISO-8601 date-time (``T`` or a space, optional fraction, then ``Z``, an offset
@@ -34,13 +35,16 @@ def _type_of(v: Column, path: str) -> Column:
 
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Add the parsed request fields and ``reason`` (null for a valid message)."""
-    text = F.col("message")
+    # JSON's own white space may surround the object.  The parser stops after the
+    # first value, so the message must also count as one element of an array.
+    text = F.btrim(F.col("message"), F.lit(" \t\r\n"))
     v = F.try_parse_json(text)
     whole_object = F.coalesce(
         v.isNotNull()
         & F.schema_of_variant(v).startswith("OBJECT<")
-        & F.ltrim(text).startswith("{")
-        & F.rtrim(text).endswith("}"),
+        & text.startswith("{")
+        & text.endswith("}")
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1),
         F.lit(False),
     )
     seq_type, action_type = _type_of(v, "$.seq"), _type_of(v, "$.action")

@@ -62,7 +62,7 @@ def read_requests(spark: SparkSession, path: str, fmt: str = "parquet", streamin
     if streaming:
         return read_stream(spark, path, schemas.REQUESTS, files_per_batch, fmt)
     if fmt == "json":
-        return spark.read.schema(schemas.REQUESTS).option("mode", "PERMISSIVE").json(path)
+        return spark.read.schema(schemas.REQUESTS).option("mode", "FAILFAST").json(path)
     return read_declared(spark, path, schemas.REQUESTS, fmt)
 
 

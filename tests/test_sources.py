@@ -61,6 +61,16 @@ def test_feed_parsing_and_quarantine(spark):
     assert typed[21]["action"] == "bé" and typed[21]["params"] == {"isdev": "1"} and typed[21]["payload"] == "x\ny"
 
 
+def test_a_message_is_exactly_one_object(spark):
+    one = '{"seq": 1, "action": "bucket-add", "params": {}}'
+    cases = {one: None, one + "\n": None, "\t\r\n " + one + " \r\n": None, one + one: FD.NOT_JSON, f"{one}\n{one}": FD.NOT_JSON,
+             f"{one},{one}": FD.NOT_JSON, one + " }": FD.NOT_JSON, f"[{one}]": FD.NOT_JSON, "": FD.NOT_JSON,
+             one[:-1] + ', "x": 1, "x": 2}': FD.NOT_JSON}
+    feed = spark.createDataFrame([(0, i, None, m) for i, m in enumerate(cases)], schemas.REQUEST_FEED)
+    got = {r["message"]: r["reason"] for r in FD.parse_messages(feed).collect()}
+    assert got == cases
+
+
 # List files made up for the test: (path, modified second, content, accepted?).
 FILES = [
     ("/landing/lists/prod/bucket-replace/bucket_id=7/a.txt", 5, b"A\nb\n", True),
