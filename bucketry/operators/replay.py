@@ -39,6 +39,7 @@ from bucketry.functions import cleaning as C
 from bucketry.operators import scans
 from bucketry.operators.requests import check_requests, distinct_requests
 from bucketry.operators.sets import bucket_list, without_values
+from bucketry.session import new_run_dir
 
 BUCKET = schemas.BUCKET_KEY
 KEY = schemas.MEMBER_KEY
@@ -56,7 +57,7 @@ class Replay:
     * ``accepted``: one row per accepted request with ``epoch``, ``dsum``
       (size change), ``old_size`` and ``new_size``.
     * ``checked``: every request as validated (see ``check_requests``),
-      without its payload and normalized lines.
+      without its normalized lines; only failed requests keep their payload.
     """
 
     receipts: DataFrame
@@ -72,46 +73,47 @@ class Stash:
     Several outputs of a replay reuse the same intermediate tables; writing
     them once keeps the plans small, computes each table once and cuts the
     lineage, so a lost executor costs a re-read, not a recomputation of the
-    whole replay.  Without a folder the tables stay lazy plans.
+    whole replay.
     """
 
-    def __init__(self, folder: str | None = None):
+    def __init__(self, folder: str):
         self.folder = folder
 
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
-        if self.folder is None:
-            return df
         path = f"{self.folder}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return df.sparkSession.read.parquet(path)
 
 
-def replay(members: DataFrame, checked: DataFrame, bounds: Sequence = (),
+def replay(members: DataFrame, checked: DataFrame, bounds: Sequence[float] | None = None,
            stash: Stash | None = None) -> Replay:
     """Replay validated requests (``check_requests`` output) in seq order.
 
-    ``bounds`` are seq cut points that split hot buckets for the ordered scans
-    (see ``scans.chunk_bounds``); they never change the result.  ``stash``
-    keeps the shared intermediate tables (see ``Stash``).
+    ``bounds`` are seq cut points that split hot buckets for the ordered scans,
+    by default sized from the log's values (see ``log_bounds``); they never
+    change the result.  ``stash`` keeps the shared intermediate tables (see
+    ``Stash``), by default in a new run folder.
     """
-    keep = stash or Stash()
-    chunked = bool(bounds)
-    chunk = scans.chunk_of("seq", list(bounds)).alias(scans.CHUNK)
+    keep = stash or Stash(new_run_dir(checked.sparkSession, "replay"))
     checked = keep(
         checked.select(
             "seq", "ts", "action_raw", "action", "bucket_id_raw", "bucket_id", "env",
-            "decoded", "error_id", "status", chunk,
+            "decoded", "error_id", "status", F.size("decoded").alias("n_values"),
+            F.when(F.col("status") == 0, F.col("payload")).alias("payload"),
         ),
         "checked",
     )
-    accepted = checked.where(F.col("status") == 1).select(
-        "seq", "ts", "action", "env", "bucket_id", "decoded", scans.CHUNK,
-        (F.col("action") == C.ACTION_REPLACE).cast("long").alias("_replace"),
-    )
-    accepted = scans.running_sum(accepted, BUCKET, "seq", "_replace", "epoch", chunked).drop("_replace")
+    bounds = log_bounds(checked) if bounds is None else bounds
+    checked = scans.with_chunks(checked, "seq", bounds)
+    accepted = checked.where(F.col("status") == 1)
 
-    events = accepted.select(
-        "seq", scans.CHUNK, "env", "bucket_id", "epoch", "action",
+    # Epochs are counted without the value lists; most requests are in epoch 0.
+    replaces = accepted.select(
+        "seq", *BUCKET, scans.CHUNK, (F.col("action") == C.ACTION_REPLACE).cast("long").alias("_replace")
+    )
+    epochs = scans.running_sum(replaces, BUCKET, "seq", "_replace", "epoch").where("epoch > 0").select("seq", "epoch")
+    events = accepted.join(epochs, "seq", "left").select(
+        "seq", scans.CHUNK, "env", "bucket_id", F.coalesce("epoch", F.lit(0).cast("long")).alias("epoch"), "action",
         F.explode(F.array_distinct("decoded")).alias("bucket_value"),
     ).withColumn("present", (F.col("action") != C.ACTION_DELETE).cast("long"))
 
@@ -133,7 +135,6 @@ def replay(members: DataFrame, checked: DataFrame, bounds: Sequence = (),
     ).drop("_stored")
     events = scans.previous_value(
         events, [*BUCKET, "epoch", "bucket_value"], "seq", "present", "before", F.col("initial"),
-        chunked,
     ).withColumn("delta", F.col("present") - F.col("before"))
     events = keep(events, "events")
 
@@ -146,7 +147,7 @@ def replay(members: DataFrame, checked: DataFrame, bounds: Sequence = (),
         *BUCKET, F.coalesce("stored_size", F.lit(0).cast("long")).alias("stored_size")
     )
     sized = changes.join(touched_sizes, BUCKET)
-    sized = scans.running_sum(sized, [*BUCKET, "epoch"], "seq", "dsum", "_run", chunked)
+    sized = scans.running_sum(sized, [*BUCKET, "epoch"], "seq", "dsum", "_run")
     sized = sized.withColumn(
         "new_size",
         F.col("_run") + F.when(F.col("epoch") == 0, F.col("stored_size")).otherwise(F.lit(0).cast("long")),
@@ -208,49 +209,55 @@ def _error_message(error_id: Column) -> Column:
 def _final_members(members: DataFrame, events: DataFrame, sized: DataFrame) -> DataFrame:
     last_epoch = sized.groupBy(*BUCKET).agg(F.max("epoch").alias("last_epoch"))
     replaced = bucket_list(last_epoch.where(F.col("last_epoch") > 0))
-    final_state = events.groupBy(*BUCKET, "epoch", "bucket_value").agg(
-        F.max_by("present", "seq").alias("final"), F.max("initial").alias("stored")
+    # A value that was removed and came back has the spelling of its last
+    # insertion, which differs from the stored one only under a collation.
+    inserted = F.when(F.col("delta") == 1, F.col("seq"))
+    final_state = events.withColumn("spelling", F.col("bucket_value")).groupBy(*BUCKET, "epoch", "bucket_value").agg(
+        F.max_by("present", "seq").alias("final"), F.max("initial").alias("stored"),
+        F.max_by("spelling", inserted).alias("spelling"),
     )
-    removed0 = final_state.where((F.col("epoch") == 0) & (F.col("final") == 0) & (F.col("stored") == 1)).select(*KEY)
+    stored = (F.col("epoch") == 0) & (F.col("stored") == 1)
+    back = F.col("spelling").isNotNull()
+    removed0 = final_state.where(stored & ((F.col("final") == 0) | back)).select(*KEY)
     kept = without_values(members.join(replaced, BUCKET, "left_anti"), bucket_list(removed0), removed0)
     added = (
         final_state.join(last_epoch, BUCKET)
-        .where(
-            (F.col("epoch") == F.col("last_epoch"))
-            & (F.col("final") == 1)
-            & ~((F.col("epoch") == 0) & (F.col("stored") == 1))
-        )
-        .select(*KEY)
+        .where((F.col("epoch") == F.col("last_epoch")) & (F.col("final") == 1) & (~stored | back))
+        .select(*BUCKET, F.col("spelling").alias("bucket_value"))
     )
     return kept.unionByName(added)
 
 
-def log_bounds(raw: DataFrame, rows: int | None = None) -> list:
-    """Seq cut points for a raw log, sized from its row count."""
-    n = raw.count() if rows is None else rows
-    return scans.chunk_bounds(raw.select("seq"), "seq", scans.chunk_count(n))
+def log_bounds(checked: DataFrame) -> list[float]:
+    """Seq cut points that give each range about as many accepted values."""
+    sizes = checked.where(F.col("status") == 1).select("seq", "n_values")
+    values = sizes.agg(F.sum("n_values")).first()[0] or 0
+    each = sizes.select(F.explode(F.array_repeat("seq", F.col("n_values"))).alias("seq"))
+    return scans.chunk_bounds(each, "seq", scans.chunk_count(values))
 
 
-def replay_log(members: DataFrame, raw: DataFrame, bounds: Sequence | None = None,
+def replay_log(members: DataFrame, raw: DataFrame, bounds: Sequence[float] | None = None,
                stash: Stash | None = None) -> Replay:
     """Validate a raw log (copies included) and replay it against ``members``."""
-    if bounds is None:
-        bounds = log_bounds(raw)
     return replay(members, check_requests(distinct_requests(raw)), bounds, stash)
 
 
 def collated_replay_log(members: DataFrame, raw: DataFrame, collation: str = "UNICODE_CI_AI",
-                        bounds: Sequence | None = None, stash: Stash | None = None) -> Replay:
+                        bounds: Sequence[float] | None = None, stash: Stash | None = None) -> Replay:
     """Replay as a store whose values compare under ``collation`` would.
 
     Stored and requested values both carry the collation, so joins, grouping
     and de-duplication treat, for example, 'A' and 'a' (and with an
-    accent-insensitive collation 'é' and 'e') as one value.  A stored value
-    keeps its spelling; which spelling a new value gets among equal ones in
-    one request is not defined.
+    accent-insensitive collation 'é' and 'e') as one value.  A value keeps the
+    spelling of its last insertion; which spelling a new value gets among equal
+    ones in one request is not defined.  Stored values that are equal under the
+    collation are first merged into the smallest spelling, in buckets with
+    accepted requests only.
     """
-    if bounds is None:
-        bounds = log_bounds(raw)
-    kind = f"string collate {collation}"
-    collated = members.withColumn("bucket_value", F.col("bucket_value").cast(kind))
-    return replay(collated, check_requests(distinct_requests(raw), collation), bounds, stash)
+    checked = check_requests(distinct_requests(raw), collation)
+    touched = bucket_list(checked.where(F.col("status") == 1))
+    value = F.col("bucket_value").cast(f"string collate {collation}")
+    merged = members.join(touched, BUCKET, "left_semi").groupBy(*BUCKET, value.alias("_value")).agg(
+        F.min("bucket_value").alias("bucket_value"))
+    members = members.join(touched, BUCKET, "left_anti").select(*KEY).unionByName(merged.select(*KEY))
+    return replay(members.withColumn("bucket_value", value), checked, bounds, stash)

@@ -17,65 +17,51 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 
-# Rows of the whole log per chunk, and the most chunks a scan uses.
-ROWS_PER_CHUNK = 250_000
-MAX_CHUNKS = 1024
+# Rows per chunk, and the fewest chunks of a scan.
+ROWS_PER_CHUNK = 1_000_000
+MIN_CHUNKS = 8
 
 
-def chunk_count(rows: int, rows_per_chunk: int = ROWS_PER_CHUNK,
-                max_chunks: int = MAX_CHUNKS) -> int:
-    """How many order ranges to cut a log of ``rows`` rows into."""
-    return max(1, min(max_chunks, math.ceil(rows / rows_per_chunk)))
+def chunk_count(rows: int) -> int:
+    """How many order ranges to cut ``rows`` rows into."""
+    return max(MIN_CHUNKS, math.ceil(rows / ROWS_PER_CHUNK))
 
 
-def chunk_bounds(frame: DataFrame, order: str, chunks: int) -> list:
-    """``chunks - 1`` ascending cut points of ``order`` (approximate quantiles).
+def chunk_bounds(frame: DataFrame, order: str, chunks: int) -> list[float]:
+    """Up to ``chunks - 1`` ascending cut points of ``order`` (approximate quantiles).
 
-    Only the cut points come back to the driver, at most ``MAX_CHUNKS`` numbers.
+    Only the cut points come back to the driver, one number per chunk.
     """
-    if chunks <= 1:
-        return []
     probabilities = [i / chunks for i in range(1, chunks)]
-    cuts = frame.approxQuantile(order, probabilities, 1.0 / (4 * chunks))
-    return sorted(set(cuts))
+    return sorted(set(frame.approxQuantile(order, probabilities, 1.0 / (4 * chunks))))
 
 
-def chunk_of(order: Column | str, bounds: Sequence) -> Column:
-    """Chunk number of a row: how many cut points are <= its order value.
-
-    A balanced tree of comparisons, so it stays a plain codegen expression.
-    """
+def with_chunks(df: DataFrame, order: Column | str, bounds: Sequence[float]) -> DataFrame:
+    """Add each row's chunk number: how many cut points are <= its order value."""
+    if not bounds:
+        return df.withColumn(CHUNK, F.lit(0))
     value = F.col(order) if isinstance(order, str) else order
+    ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_order", outputCol=CHUNK,
+                        handleInvalid="keep")
+    cut = ranges.transform(df.withColumn("_order", value.cast("double")))
+    return cut.withColumn(CHUNK, F.col(CHUNK).cast("int")).drop("_order")
 
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds)) if bounds else F.lit(0)
 
-
-def running_sum(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], value: str, out: str,
-                chunked: bool = True) -> DataFrame:
+def running_sum(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], value: str,
+                out: str) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` within ``keys`` by ``order``.
 
     ``df`` must carry a ``_chunk`` column that is non-decreasing in ``order``.
-    With ``chunked=False`` (a log small enough for one task per key) a plain
-    window is used.  With no ``keys`` the sum runs over the whole frame, and
-    only the per-chunk carry step sees every chunk (one row each).
+    With no ``keys`` the sum runs over the whole frame, and only the per-chunk
+    carry step sees every chunk (one row each).
     """
     order = [order] if isinstance(order, str) else list(order)
-    if not chunked:
-        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumn(out, F.sum(value).over(whole))
     part = [*keys, CHUNK]
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -95,16 +81,13 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
-                   default: Column, chunked: bool = True) -> DataFrame:
+                   default: Column) -> DataFrame:
     """Add ``out``: ``value`` of the previous row within ``keys`` by ``order``.
 
     The first row of a key gets ``default`` (an expression over its own row);
     ``value`` must be non-null.  ``df`` must carry a ``_chunk`` column that is
-    non-decreasing in ``order``.  With ``chunked=False`` a plain window is used.
+    non-decreasing in ``order``.
     """
-    if not chunked:
-        whole = Window.partitionBy(*keys).orderBy(order)
-        return df.withColumn(out, F.coalesce(F.lag(value).over(whole), default))
     part = [*keys, CHUNK]
     inside = Window.partitionBy(*part).orderBy(order)
     local = df.withColumn("_prev", F.lag(value).over(inside)).withColumn(

@@ -39,11 +39,15 @@ def signatures(members: DataFrame, hashes: int = 512) -> DataFrame:
     return sig.select(*BUCKET, "size", F.array(*[f"h{i}" for i in range(hashes)]).alias("sig"))
 
 
-def candidate_pairs(sigs: DataFrame, rows: int = 4) -> DataFrame:
-    """Distinct (env, bucket_a < bucket_b) that agree on every value of some band."""
+def candidate_pairs(sigs: DataFrame, rows: int = 4, cutoff: float = 0.0) -> DataFrame:
+    """Distinct (env, bucket_a < bucket_b) that agree on every value of some band.
+
+    Pairs whose sizes alone keep their similarity below ``cutoff`` are left out.
+    """
     hashes_expr = F.size("sig")
     bands = sigs.select(
         *BUCKET,
+        "size",
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(0), (hashes_expr / rows).cast("int") - 1),
@@ -51,11 +55,14 @@ def candidate_pairs(sigs: DataFrame, rows: int = 4) -> DataFrame:
             )
         ).alias("band", "band_hash"),
     )
-    a = bands.select("env", "band", "band_hash", F.col("bucket_id").alias("bucket_a"))
-    b = bands.select("env", "band", "band_hash", F.col("bucket_id").alias("bucket_b"))
+    a = bands.select("env", "band", "band_hash", F.col("bucket_id").alias("bucket_a"),
+                     F.col("size").alias("size_a"))
+    b = bands.select("env", "band", "band_hash", F.col("bucket_id").alias("bucket_b"),
+                     F.col("size").alias("size_b"))
     return (
         a.join(b, ["env", "band", "band_hash"])
         .where(F.col("bucket_a") < F.col("bucket_b"))
+        .where(F.least("size_a", "size_b") >= F.lit(cutoff) * F.greatest("size_a", "size_b"))
         .select("env", "bucket_a", "bucket_b")
         .distinct()
     )
@@ -71,14 +78,10 @@ def similar_pairs(members: DataFrame, cutoff: float = 0.5, hashes: int = 512, ro
     sigs = signatures(members, hashes)
     if keep is not None:
         sigs = keep(sigs, "signatures")
-    pairs = candidate_pairs(sigs, rows)
-    sa = sigs.select("env", F.col("bucket_id").alias("bucket_a"), F.col("size").alias("size_a"),
-                     F.col("sig").alias("sig_a"))
-    sb = sigs.select("env", F.col("bucket_id").alias("bucket_b"), F.col("size").alias("size_b"),
-                     F.col("sig").alias("sig_b"))
-    joined = pairs.join(sa, ["env", "bucket_a"]).join(sb, ["env", "bucket_b"]).where(
-        F.least("size_a", "size_b") >= F.lit(cutoff) * F.greatest("size_a", "size_b")
-    )
+    pairs = candidate_pairs(sigs, rows, cutoff)
+    sa = sigs.select("env", F.col("bucket_id").alias("bucket_a"), F.col("sig").alias("sig_a"))
+    sb = sigs.select("env", F.col("bucket_id").alias("bucket_b"), F.col("sig").alias("sig_b"))
+    joined = pairs.join(sa, ["env", "bucket_a"]).join(sb, ["env", "bucket_b"])
     agree = F.size(F.filter(F.arrays_zip("sig_a", "sig_b"), lambda p: p["sig_a"] == p["sig_b"]))
     return (
         joined.select("env", "bucket_a", "bucket_b", (agree / F.lit(float(hashes))).alias("jaccard"))

@@ -136,12 +136,8 @@ def late_requests(spark: SparkSession, root: str, threshold_seconds: int = 60) -
     """
     log = Tables(spark, root).requests()
     raw = R.distinct_requests(log).select("seq", "ts").where(F.col("ts").isNotNull())
-    # A log-wide scan always needs ranges, even for a small log.
-    chunks = max(8, scans.chunk_count(log.count()))
-    bounds = scans.chunk_bounds(log.select("seq"), "seq", chunks)
-    part = raw.withColumn(scans.CHUNK, scans.chunk_of("seq", bounds)).withColumn(
-        "_us", F.unix_micros("ts")
-    )
+    bounds = scans.chunk_bounds(log.select("seq"), "seq", scans.chunk_count(log.count()))
+    part = scans.with_chunks(raw, "seq", bounds).withColumn("_us", F.unix_micros("ts"))
     inside = Window.partitionBy(scans.CHUNK).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     local = part.withColumn("_prior", F.max("_us").over(inside))
     carry = (
@@ -154,7 +150,7 @@ def late_requests(spark: SparkSession, root: str, threshold_seconds: int = 60) -
             .alias("_carry"),
         )
     )
-    prior = local.join(F.broadcast(carry), scans.CHUNK).withColumn(
+    prior = local.join(carry, scans.CHUNK).withColumn(
         "_prior_us", F.greatest("_prior", "_carry")
     )
     return prior.where(F.col("_prior_us") - F.col("_us") > threshold_seconds * 1_000_000).select(

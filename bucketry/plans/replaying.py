@@ -20,7 +20,7 @@ from bucketry.operators import audit
 from bucketry.operators import counters as K
 from bucketry.operators import requests as R
 from bucketry.operators import scans
-from bucketry.operators.replay import Replay, Stash, collated_replay_log, log_bounds, replay
+from bucketry.operators.replay import Replay, Stash, collated_replay_log, replay
 from bucketry.session import new_run_dir
 from bucketry.sources import snapshots
 from bucketry.sources.tables import Tables
@@ -49,7 +49,7 @@ def start_replay(spark: SparkSession, members: DataFrame, raw: DataFrame, label:
     """Validate and replay ``raw`` against ``members``, stashing intermediates in a new run folder."""
     run = new_run_dir(spark, label)
     checked = R.check_requests(R.distinct_requests(raw))
-    rp = replay(members, checked, log_bounds(raw), Stash(f"{run}/stage"))
+    rp = replay(members, checked, stash=Stash(f"{run}/stage"))
     return LogApply(run, rp)
 
 
@@ -68,8 +68,7 @@ def write_outputs(job: LogApply, raw: DataFrame, outputs: tuple[str, ...]) -> No
         if "envelopes" in outputs:
             receipts.select(envelope().alias("value")).write.text(f"{run}/envelopes")
     if "rejected" in outputs:
-        checked = R.check_requests(R.distinct_requests(raw))
-        snapshots.write_table(R.rejected_requests(checked), f"{run}/rejected")
+        snapshots.write_table(R.rejected_requests(rp.checked), f"{run}/rejected")
 
 
 ALL_OUTPUTS = ("members", "receipts", "rejected", "counters", "envelopes")

@@ -23,7 +23,7 @@ def test_running_sum_and_previous_value_match_plain_windows(spark):
     df = _rows(spark)
     bounds = scans.chunk_bounds(df, "seq", 16)
     assert len(bounds) >= 10
-    chunked = df.withColumn(scans.CHUNK, scans.chunk_of("seq", bounds))
+    chunked = scans.with_chunks(df, "seq", bounds)
     hot_chunks = chunked.where("k = 0").select(scans.CHUNK).distinct().count()
     assert hot_chunks == len(bounds) + 1
 
@@ -36,7 +36,7 @@ def test_running_sum_and_previous_value_match_plain_windows(spark):
     cols = ["k", "seq", "v", "run", "prev"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
 
-    unchunked = scans.running_sum(df.withColumn(scans.CHUNK, F.lit(0)), ["k"], "seq", "v", "run", chunked=False)
+    unchunked = scans.running_sum(scans.with_chunks(df, "seq", []), ["k"], "seq", "v", "run")
     assert sorted(map(tuple, unchunked.select("k", "seq", "run").collect())) == sorted(
         map(tuple, plain.select("k", "seq", "run").collect())
     )
@@ -45,7 +45,7 @@ def test_running_sum_and_previous_value_match_plain_windows(spark):
 def test_global_running_count(spark):
     df = _rows(spark, 500, 3).withColumn("one", F.lit(1).cast("long"))
     bounds = scans.chunk_bounds(df, "seq", 8)
-    numbered = scans.running_sum(df.withColumn(scans.CHUNK, scans.chunk_of("seq", bounds)), [], ["seq"], "one", "n")
+    numbered = scans.running_sum(scans.with_chunks(df, "seq", bounds), [], ["seq"], "one", "n")
     got = sorted((r["seq"], r["n"]) for r in numbered.collect())
     assert [n for _, n in got] == list(range(1, 501))
 

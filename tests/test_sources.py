@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,14 +106,22 @@ def test_list_file_intake(spark):
     assert requests["/landing/lists/dev/bucket-add/bucket_id=+7/b.txt"]["params"] == {"bucket_id": "+7", "isdev": "1"}
 
 
-def test_read_list_files_from_a_folder(spark):
-    folder = new_run_dir(spark, "test-files")
-    rows = [("prod/bucket-add/bucket_id=3/one.txt", "a\nb")]
-    for rel, text in rows:
-        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{folder}/tmp/{rel}")
-    listed = LF.read_list_files(spark, f"{folder}/tmp")
+def test_requests_from_a_folder_of_list_files(spark):
+    # Characters that mean something in patterns are plain in a folder's name.
+    folder = new_run_dir(spark, "test-files") + "/lists (v1.0)+new"
+    texts = {"prod/bucket-add/bucket_id=3/one.txt": "a\nb", "dev/bucket-delete/bucket_id=4/two.txt": "c",
+             "prod/bucket-add/three.txt": "no bucket"}
+    for name, text in texts.items():
+        path = pathlib.Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    listed = LF.read_list_files(spark, folder)
     assert listed.columns == ["path", "modified", "size_bytes", "content"]
-    assert listed.where(F.col("path").endswith(".txt")).count() >= 1
+    assert {r["path"] for r in listed.collect()} == {f"{folder}/{name}" for name in texts}
+    for root in (folder, f"file:{folder}", f"file://{folder}/"):
+        found = {(r["action"], r["params"]["bucket_id"], r["params"].get("isdev"), r["payload"])
+                 for r in LF.folder_requests(spark, root).collect()}
+        assert found == {("bucket-add", "3", None, "a\nb"), ("bucket-delete", "4", "1", "c")}
 
 
 def test_snapshot_round_trip(spark):
