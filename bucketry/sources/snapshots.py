@@ -11,6 +11,7 @@ read is never the folder being written.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,21 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears complete or not at all; fail if it exists."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text_file(spark, draft, text)
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath) or not fs.rename(_fs(spark, draft)[1], jpath):
+        raise FileExistsError(f"written by someone else: {path}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    fs, jpath = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs(spark, path)
     stream = fs.open(jpath)
