@@ -1,7 +1,8 @@
 """Chat conversations as training text that parses back to its turns.
 
 A turn is written as ``<|im_start|>role``, a line end, its text and
-``<|im_end|>`` with a line end.  Each turn is rendered as it is and parsed
+``<|im_end|>`` with a line end.  A turn ends at its first ``<|im_end|>``, for
+this parser as for any other reader.  Each turn is rendered as it is and parsed
 again with the grammar's fixed splits; where the parser does not give back the
 source, the turn's control strings are escaped.  The escape adds one backslash
 inside ``<|`` (``<\\|``, ``<\\\\|`` and so on), so removing one backslash from
@@ -40,13 +41,18 @@ def _render(role: Column, text: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns of a rendered conversation: array of (role, text)."""
+    """The turns of a rendered conversation: array of (role, text).
+
+    Whatever stands between the end of a turn and the next start belongs to no
+    turn, so a text with an end mark of its own does not come back whole.
+    """
     pieces = F.split(formatted, r"<\|im_start\|>")
     pieces = F.slice(pieces, F.lit(2), F.size(pieces))
 
     def turn(piece: Column) -> Column:
-        role = F.substring_index(piece, "\n", 1)
-        text = F.regexp_replace(F.substr(piece, F.length(role) + 2), r"<\|im_end\|>\n\z", "")
+        said = F.substring_index(piece, "<|im_end|>", 1)
+        role = F.substring_index(said, "\n", 1)
+        text = F.substr(said, F.length(role) + 2)
         return F.struct(_unescape_role(role).alias("role"), unescape(text).alias("text"))
 
     return F.transform(pieces, turn)
