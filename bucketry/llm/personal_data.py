@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketry.llm import tagger
@@ -23,6 +23,7 @@ from bucketry.llm import tagger
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 WINDOW, OVERLAP = 128, 24
+REACH = 8 * WINDOW  # code points kept on both sides of a training example
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -30,6 +31,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
+# Every text with a span matches this.
+_MAY_HOLD = "@|[+][0-9]|[0-9][.][0-9]|[0-9]([ -]?[0-9]){15}"
 
 Span = tuple[str, int, int]
 
@@ -205,17 +208,42 @@ def find_personal_data(texts: list[str], weights: tagger.Weights | None) -> list
     return rows
 
 
+def labelled_texts(docs: DataFrame, most: int) -> list[str]:
+    """Texts to train on: for each kind, up to ``most`` documents in which the fixed patterns find it.
+
+    All documents are searched, so that a rare kind has its examples too; they
+    are chosen by a hash of their id.  Of a long text, the part around its first
+    span of the kind is taken.
+    """
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("text", pa.string())]))
+
+    def run(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts.to_pylist():
+            first: dict[str, int] = {}
+            for name, start, _ in base_spans(text):
+                first.setdefault(name, start)
+            rows.append([{"kind": k, "text": text[max(0, at - REACH):at + REACH]} for k, at in first.items()])
+        return pa.array(rows, kind)
+
+    found = F.arrow_udf(run, "array<struct<kind:string,text:string>>")("text")
+    examples = docs.where(F.col("text").rlike(_MAY_HOLD)).select(
+        F.xxhash64("doc_id").alias("order"), F.explode(found).alias("example")).select("order", "example.*")
+    # Spark applies the limit in each task before rows of a kind meet.
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("order", "text"))
+    chosen = examples.withColumn("place", place).where(F.col("place") <= most).collect()
+    return list(dict.fromkeys(r["text"] for r in sorted(chosen, key=lambda r: (r["order"], r["kind"], r["text"]))))
+
+
 def scan(docs: DataFrame, max_texts: int = 400) -> DataFrame:
     """(doc_id, spans) for each row of ``docs`` (doc_id, text); see ``SPANS``.
 
-    The tagger is trained on the spans in at most ``max_texts`` documents of up
-    to 20,000 characters that hold a digit or an @; all texts are then read
-    whole.  Null and empty texts have no spans; repeated rows are scanned one by
-    one; other columns are not read.  Places are code points, end exclusive.
+    The tagger is trained on the spans in at most ``max_texts`` documents, an
+    equal number for each kind; all texts are then read whole.  Null and empty
+    texts have no spans; repeated rows are scanned one by one; other columns are
+    not read.  Places are code points, end exclusive.
     """
-    sample = docs.select("text", F.xxhash64("doc_id").alias("order")).where(
-        (F.length("text") <= 20_000) & F.col("text").rlike("@|[0-9]{4}|[0-9][.][0-9]"))
-    weights = train([r["text"] for r in sample.orderBy("order", "text").limit(max_texts).collect()])
+    weights = train(labelled_texts(docs, max_texts // len(KINDS)))
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                                ("base", pa.bool_())]))
 
