@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketry.llm import (credentials, decision_list, fingerprints, mixing, near_copies, packing, personal_data,
-                          rule_ensemble, warc)
+from bucketry.llm import (alignment, credentials, decision_list, mixing, near_copies, packing, personal_data,
+                          rule_ensemble, text_search, vector_search, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +86,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in training sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(_table(spark, folder, "documents"), tokenizer)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner products for every twentieth vector."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer match in every document."""
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    return alignment.align_tokenizers(_table(spark, folder, "documents"),
+                                      *[os.path.join(os.environ["TOKENIZER_DIR"], n) for n in names])
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted terms."""
+    return text_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
