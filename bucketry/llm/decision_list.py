@@ -108,11 +108,14 @@ def judge(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFra
 def keep_good(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns.
 
-    The rules are learned from the labelled documents alone, then one pass over
-    the texts filters them where they lie, without moving them.
+    The rules are learned from at most ``max_rows`` labelled documents, then one
+    pass over the texts filters them where they lie, without moving them.  Null
+    and empty texts are dropped; repeated rows are judged one by one.
     """
-    known = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    known = known.orderBy(F.xxhash64("doc_id")).limit(max_rows) if max_rows else known
+    ids = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_semi").distinct()
+    if max_rows:  # few enough to be sent to the texts, which then stay in place
+        ids = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    known = docs.select("doc_id", "text").join(ids, "doc_id")
     table, good = labelled_sample(known.select("doc_id", text_stats(F.col("text")).alias("stats")), labels,
                                   SHARES, "quality", max_rows)
     rules = learn(table, good) if len(good) else []

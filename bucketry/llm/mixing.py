@@ -18,7 +18,19 @@ from bucketry.llm.storage import free_name, stash
 CHUNKS = 4096
 # Primes above any number of blocks that a source may have, so that they share
 # no factor with it: multipliers of the permutations of successive passes.
-PRIMES = (2147483629, 2147483587, 2147483579, 2147483563)
+PRIMES = tuple(2**61 - k for k in (1, 31, 45, 229))
+
+
+def permuted(number: Column, prime: Column, turn: Column, n: Column) -> Column:
+    """``number * prime + turn`` modulo ``n``: another order of the numbers below ``n``, which is below 2^47.
+
+    The factor is applied 16 bits at a time, so that no product passes 64 bits.
+    """
+    factor, found = F.pmod(prime, n), F.lit(0).cast("long")
+    for shift in (32, 16, 0):
+        digit = F.shiftright(factor, shift).bitwiseAND(F.lit(0xFFFF))
+        found = F.pmod(F.pmod(found * 65536, n) + F.pmod(number * digit, n), n)
+    return F.pmod(found + turn, n)
 
 
 def word_count(text: Column) -> Column:
@@ -100,11 +112,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
                            F.explode(F.sequence("from", "to")).alias("block"))
     passes = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1, F.lit(0)))
     draws = blocks.withColumn("pass", F.explode(passes))
-    prime = F.element_at(F.array(*[F.lit(p) for p in PRIMES]), F.col("pass") + 1)
+    prime = F.element_at(F.array(*[F.lit(p).cast("long") for p in PRIMES]), F.col("pass") + 1)
     turn = F.pmod(F.xxhash64("source", "pass", F.lit(seed)), F.col("n_blocks"))
 
     def position(number: Column) -> Column:
-        return F.pmod(number * F.pmod(prime, F.col("n_blocks")) + turn, F.col("n_blocks"))
+        return permuted(number, prime, turn, F.col("n_blocks"))
 
     # The last block may be short, so later slots of its pass start earlier.
     short = F.col("n_blocks") * block - F.col("source_size")
@@ -132,14 +144,23 @@ def mixed_documents(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
 
     A document appears taken / size times, rounded up or down by a hash of its
     id so that sources keep their targets.  Wordless documents are not taken.
-    Repeated ``doc_id`` values share one count, their mean.
+    Repeated ``doc_id`` values share one count, their mean.  One shuffle brings
+    the texts to their counts; then each task sorts its documents by the shard
+    and slot that the mix gives each copy, which parts copies and sources.
     """
-    documents, _ = mix(docs, seed=seed, **options)
-    copies, key = free_name(docs, "copies"), free_name(docs, "mixed_id")
+    documents, slots = mix(docs, seed=seed, **options)
+    copies, places, key = (free_name(docs, n) for n in ("copies", "places", "mixed_id"))
     chance = F.pmod(F.xxhash64(key, F.lit(seed + 2)), F.lit(1 << 20)) / float(1 << 20)
     counts = documents.where("taken > 0").groupBy(F.col("doc_id").alias(key)).agg(
         (F.sum("taken") / F.sum("size")).alias("times"))
-    counts = stash(counts.select(key, F.floor(F.col("times") + chance).cast("int").alias(copies))
-                   .where(F.col(copies) > 0), "mix-copies")
-    joined = docs.join(counts, docs["doc_id"] == counts[key])
-    return joined.withColumn(key, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
+    # A document starts at most once in each pass over its source.
+    starts = slots.where("first_word = 0").groupBy(F.col("doc_id").alias(key)).agg(
+        F.sort_array(F.collect_set(F.struct("shard", "slot"))).alias(places))
+    counts = stash(counts.select(key, F.floor(F.col("times") + chance).cast("int").alias(copies)).where(
+        F.col(copies) > 0).join(starts, key, "left"), "mix-copies")
+    joined = docs.repartition("doc_id").join(counts.hint("shuffle_hash"), docs["doc_id"] == counts[key])
+    joined = joined.withColumn(copies, F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
+    # A copy whose start the mix leaves out has a place by hash.
+    other = F.struct(F.pmod(F.xxhash64(key, copies), F.lit(1024)).alias("shard"), F.xxhash64(copies, key).alias("slot"))
+    return joined.withColumn(places, F.coalesce(F.get(places, F.col(copies)), other)).sortWithinPartitions(
+        places).select(*docs.columns)
