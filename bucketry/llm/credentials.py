@@ -5,7 +5,8 @@ Three kinds are reported wherever they occur: assignments to a secret name
 (``hex``).  Weaker candidates (``user`` names, ``key`` strings of mixed
 characters and ``endpoint`` addresses) are reported only when the parts that
 complete them lie in the same scope: within ``SCOPE`` code points and with no
-blank line between.  The parts of a text are joined by their intervals: sorted
+blank line between.  An address that names its own user and password is
+complete by itself.  The parts of a text are joined by their intervals: sorted
 by place, each candidate looks up its nearest partners on both sides.
 """
 
@@ -30,9 +31,10 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _USER = re.compile(r"""\b(?ai:user(?:_?name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""")
-_KEY = re.compile(r"(?<![A-Za-z0-9/+=])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])(?=[A-Za-z/+]*[0-9])"
+_KEY = re.compile(r"(?<![A-Za-z0-9/+])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])(?=[A-Za-z/+]*[0-9])"
                   r"[A-Za-z0-9/+]{32,}={0,2}(?![A-Za-z0-9/+=])")
 _ENDPOINT = re.compile(r"""\b[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s"'<>]+""")
+_OWN_LOGIN = re.compile(r"[^/]+://[^/:@]+:[^/@]+@")
 
 Span = tuple[str, int, int]
 
@@ -54,10 +56,17 @@ def _weak_spans(text: str, base: list[Span]) -> list[Span]:
     found += [("key", *m.span()) for m in _KEY.finditer(text)]
     if "://" in text:
         found += [("endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
-    taken, free = sorted((s, e) for _, s, e in base), []
-    for kind, start, end in found:
-        at = bisect_left(taken, (end, 0))
-        if not at or max(e for _, e in taken[max(0, at - 3):at]) <= start:
+    taken: list[list[int]] = []  # apart and in order
+    for start, end in sorted((s, e) for _, s, e in base):
+        if taken and start < taken[-1][1]:
+            taken[-1][1] = max(end, taken[-1][1])
+        else:
+            taken.append([start, end])
+    free = []
+    for kind, start, end in sorted(found, key=lambda s: (s[1], -s[2])):
+        at = bisect_left(taken, [end])
+        if not at or taken[at - 1][1] <= start:
+            taken.insert(at, [start, end])
             free.append((kind, start, end))
     return free
 
@@ -89,7 +98,7 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
     for kind, start, end in weak:
         name, secret, place = (near(r, start, end) for r in ("name", "secret", "place"))
         if kind == "endpoint":
-            complete = name and secret
+            complete = name and secret or _OWN_LOGIN.match(text, start, end)
         elif kind == "user":
             complete = near("sure secret", start, end) or secret and place
         else:
@@ -145,7 +154,10 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with credentials blanked out in ``text``; ``n_chars``, if there, follows."""
+    """``docs`` with credentials blanked out in ``text``; ``n_chars``, if there, follows.
+
+    Null and empty texts stay as they are; repeated rows are cleaned one by one.
+    """
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([redact(t.as_py()) for t in texts], pa.string())

@@ -47,7 +47,7 @@ def _valid(kind: str, found: str) -> bool:
     parts = _DIGITS.findall(found)
     digits = "".join(parts)
     if kind == "ip":
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(len(n := p.lstrip("0")) <= 3 and int(n or "0") <= 255 for p in parts)
     if kind == "card":
         return 16 <= len(digits) <= 19 and passes_luhn(digits)
     return kind == "email" or 8 <= len(digits) <= 15

@@ -25,7 +25,8 @@ from bucketry.session import new_run_dir
 
 BREAK = "\r\n"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_LENGTH = re.compile(rb"\r\ncontent-length: *([0-9]+) *\r\n", re.I)
+_BLANK = re.compile(rb"(?=\r\n\r\n)")
+_LENGTH = re.compile(rb"\r\ncontent-length: *([0-9]{1,18}) *(?=\r\n)", re.I)
 _FIELD = re.compile(rb"^([^:\r\n]+): *([^\r\n]*)\r$", re.M)
 RECORDS = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
@@ -88,16 +89,19 @@ def write_archives(pages: DataFrame, archive_bytes: int = 64 << 20, least_bytes:
 
 def successors(archive: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each candidate's offset, its payload's offset and its successor's offset (-1: none)."""
-    starts, bodies, ends = [], [], []
-    for match in _MAGIC.finditer(archive):
-        start = match.start()
-        body = archive.find(b"\r\n\r\n", start) + 4
-        length = _LENGTH.search(archive, start, body) if body > 3 else None
-        end = body + int(length[1]) + 4 if length else -1
-        starts.append(start)
-        bodies.append(body)
-        ends.append(end if end <= len(archive) and archive[end - 4:end] == b"\r\n\r\n" else -1)
-    return tuple(np.array(x, np.int64) for x in (starts, bodies, ends))
+    def places(pattern: re.Pattern) -> np.ndarray:
+        return np.array([m.start() for m in pattern.finditer(archive)], np.int64)
+
+    none = len(archive)
+    starts, blanks, declared = places(_MAGIC), np.append(places(_BLANK), none), np.append(places(_LENGTH), none)
+    lengths = np.array([int(m[1]) for m in _LENGTH.finditer(archive)] + [0], np.int64)
+    # A header ends at the next blank line and declares its length before it.
+    blank, line = blanks[np.searchsorted(blanks, starts)], np.searchsorted(declared, starts)
+    bodies = blank + 4
+    after = bodies + lengths[line]
+    sound = (declared[line] < blank) & (after < none)
+    sound &= blanks[np.searchsorted(blanks, np.where(sound, after, 0))] == after
+    return starts, bodies, np.where(sound, after + 4, -1)
 
 
 def reachable(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -119,15 +123,16 @@ def reachable(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _records(archive: bytes) -> Iterator[tuple]:
     starts, bodies, ends = successors(archive)
     for i in np.flatnonzero(reachable(starts, ends)):
-        fields = {k.lower(): v.decode() for k, v in _FIELD.findall(archive[starts[i]:bodies[i]])}
+        fields = {k.lower(): v.decode(errors="replace") for k, v in _FIELD.findall(archive[starts[i]:bodies[i]])}
         payload = archive[bodies[i]:ends[i] - 4]
-        number = lambda name: int(n) if (n := fields.get(name, "").strip("<>").rpartition(":")[2]) else None
-        if fields[b"warc-type"] == "revisit":
-            yield (number(b"warc-record-id"), int(fields[b"x-payload-length"]),
-                   fields[b"warc-payload-digest"].partition(":")[2], "revisit", number(b"warc-refers-to"))
+        number = lambda name: int(n) if re.fullmatch(
+            "[+-]?[0-9]{1,18}", n := fields.get(name, "").strip("<>").rpartition(":")[2]) else None
+        if fields.get(b"warc-type") == "revisit":
+            yield (number(b"warc-record-id"), number(b"x-payload-length"),
+                   fields.get(b"warc-payload-digest", "").partition(":")[2] or None, "revisit", number(b"warc-refers-to"))
         else:
             digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-            yield number(b"warc-record-id"), len(payload), digest, fields[b"warc-type"], None
+            yield number(b"warc-record-id"), len(payload), digest, fields.get(b"warc-type"), None
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +140,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Length and digest are taken from the payload that is read; a revisit has
     those of the payload that it refers to.  An archive is read by one task and
-    has to fit its memory.  A record that is cut off ends its archive.
+    has to fit its memory.  A record that is cut off ends its archive.  Ids that
+    are no page numbers, as other programs write them, are null, and so is what a
+    revisit does not state.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
