@@ -86,9 +86,12 @@ class Stash:
 
 
 def replay(members: DataFrame, checked: DataFrame, bounds: Sequence[float] | None = None,
-           stash: Stash | None = None) -> Replay:
+           stash: Stash | None = None, sizes: DataFrame | None = None) -> Replay:
     """Replay validated requests (``check_requests`` output) in seq order.
 
+    ``sizes`` (``schemas.SIZES``) are the stored sizes of the buckets; without
+    them the members of the requests' buckets are counted.
+
     ``bounds`` are seq cut points that split hot buckets for the ordered scans,
     by default sized from the log's values (see ``log_bounds``); they never
     change the result.  ``stash`` keeps the shared intermediate tables (see
@@ -141,9 +144,10 @@ def replay(members: DataFrame, checked: DataFrame, bounds: Sequence[float] | Non
     changes = events.groupBy("seq", scans.CHUNK, *BUCKET, "epoch", "action").agg(
         F.sum("delta").alias("dsum")
     )
-    stored_sizes = members.groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("stored_size"))
-    touched = changes.select(*BUCKET).distinct()
-    touched_sizes = touched.join(stored_sizes, BUCKET, "left").select(
+    if sizes is None:
+        sizes = members.join(touched_buckets, BUCKET, "left_semi").groupBy(*BUCKET).agg(
+            F.count(F.lit(1)).alias("stored_size"))
+    touched_sizes = touched_buckets.join(sizes, BUCKET, "left").select(
         *BUCKET, F.coalesce("stored_size", F.lit(0).cast("long")).alias("stored_size")
     )
     sized = changes.join(touched_sizes, BUCKET)
@@ -228,12 +232,26 @@ def _final_members(members: DataFrame, events: DataFrame, sized: DataFrame) -> D
     return kept.unionByName(added)
 
 
-def log_bounds(checked: DataFrame) -> list[float]:
-    """Seq cut points that give each range about as many accepted values."""
+def log_bounds(checked: DataFrame, cells: int = 4096) -> list[float]:
+    """Seq cut points that give each range about as many accepted values.
+
+    Values are counted in ``cells`` ranges of seq, and cuts lie between these.
+    """
     sizes = checked.where(F.col("status") == 1).select("seq", "n_values")
-    values = sizes.agg(F.sum("n_values")).first()[0] or 0
-    each = sizes.select(F.explode(F.array_repeat("seq", F.col("n_values"))).alias("seq"))
-    return scans.chunk_bounds(each, "seq", scans.chunk_count(values))
+    low, high = sizes.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return []
+    width = (high - low) // cells + 1
+    # In decimals, since two numbers may be further apart than 64 bits hold.
+    cell = F.floor((F.col("seq").cast("decimal(20,0)") - F.lit(low).cast("decimal(20,0)")) / width).cast("int")
+    counts = sorted(sizes.groupBy(cell.alias("cell")).agg(F.sum("n_values")).collect())
+    total, upto, bounds = sum(n for _, n in counts), 0, []
+    chunks = scans.chunk_count(total)
+    for place, n in counts:
+        if upto * chunks // total < (upto + n) * chunks // total:
+            bounds.append(float(low + (place + 1) * width))
+        upto += n
+    return bounds[:-1]
 
 
 def replay_log(members: DataFrame, raw: DataFrame, bounds: Sequence[float] | None = None,

@@ -17,6 +17,13 @@ MEMBERS = T.StructType([
 MEMBER_KEY = ["env", "bucket_id", "bucket_value"]
 BUCKET_KEY = ["env", "bucket_id"]
 
+# Number of members per bucket, for buckets that have any.
+SIZES = T.StructType([
+    T.StructField("env", T.StringType()),
+    T.StructField("bucket_id", T.LongType()),
+    T.StructField("stored_size", T.LongType()),
+])
+
 # Raw change requests in arrival order; rows sharing a seq are copies.
 REQUESTS = T.StructType([
     T.StructField("seq", T.LongType()),
