@@ -89,6 +89,11 @@ def check_requests(requests: DataFrame, collation: str | None = None) -> DataFra
     )
 
 
+def validated(requests: DataFrame) -> DataFrame:
+    """What the counters need of each request: (seq, ts, action, status, error_id)."""
+    return check_requests(requests).select("seq", "ts", "action", "status", "error_id")
+
+
 def validate_requests(raw: DataFrame) -> DataFrame:
     """One row per distinct seq: resolved action, bucket id, env, status and error id."""
     # Copies are identical, so they can go after validation, when rows are small

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketry import schemas
-from bucketry.operators import audit, upkeep
+from bucketry.operators import audit, scans, upkeep
 from bucketry.operators import requests as R
 from bucketry.operators.replay import Stash
 from bucketry.operators.sets import bucket_list
@@ -65,6 +65,69 @@ def compact_request_log(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.compact_log(R.accepted_values(checked), Stash(new_run_dir(spark, "compact_request_log")))
 
 
+def net_effects(spark: SparkSession, log: DataFrame, cuts: list[int], folder: str) -> list[DataFrame]:
+    """The net effect of each slice of ``log`` that ends at one of ``cuts`` (seqs, ascending).
+
+    Effects are stored below ``folder``, and a slice that is there already is
+    read instead of its requests.
+    """
+    effects = []
+    for low, high in zip([None, *cuts], cuts):
+        pointer = f"{folder}/{'start' if low is None else low}_{high}.txt"
+        if not snapshots.exists(spark, pointer):
+            part = log.where(F.col("seq") <= high)
+            part = part if low is None else part.where(F.col("seq") > low)
+            values = R.accepted_values(R.check_requests(R.distinct_requests(part)))
+            path = new_run_dir(spark, "net-effects")
+            snapshots.write_table(upkeep.compact_log(values, Stash(f"{path}/stage")), f"{path}/effect")
+            snapshots.publish_text_file(spark, pointer, f"{path}/effect")
+        effects.append(spark.read.schema(EFFECT).parquet(snapshots.read_text_file(spark, pointer)))
+    return effects
+
+
+EFFECT = "env string, bucket_id bigint, bucket_value string, action string"
+
+
+def catch_up_store_copies(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+    """What copies of the store must apply that have everything before a slice of the log.
+
+    The log is cut into slices with equal numbers of requests.  From the last
+    one backwards, each slice's effect joins that of all later ones.
+    """
+    run = new_run_dir(spark, "catch_up_store_copies")
+    log = Tables(spark, root).requests()
+    seqs = log.select("seq").distinct()
+    n = seqs.count()
+    cuts = [scans.kth_smallest(seqs, "seq", k * n // slices) if k * n // slices else None for k in range(1, slices + 1)]
+    effects = iter(reversed(net_effects(spark, log, sorted({c for c in cuts if c is not None}), f"{run}/slices")))
+    rest, found = None, spark.createDataFrame([], f"from_slice int, {EFFECT}")
+    for k in range(slices, 0, -1):
+        empty = cuts[k - 1] is None or k > 1 and cuts[k - 1] == cuts[k - 2]
+        if not empty:
+            both = next(effects).withColumn("seq", F.lit(1))
+            if rest is not None:
+                both = both.unionByName(rest.withColumn("seq", F.lit(2)))
+            rest = upkeep.compact_log(both, Stash(f"{run}/from-{k}")).select("env", "bucket_id", "bucket_value", "action")
+        if rest is not None:
+            found = found.unionByName(rest.withColumn("from_slice", F.lit(k)))
+    return found
+
+
+def salvage_refused_lists(spark: SparkSession, root: str) -> DataFrame:
+    """What to put in and take out so that lists refused for a few bad lines still take effect."""
+    t = Tables(spark, root)
+    checked = R.check_requests(R.distinct_requests(t.requests()))
+    return upkeep.salvage_refused_lists(t.members(), checked, new_run_dir(spark, "salvage_refused_lists"))
+
+
+def removed_but_still_listed(spark: SparkSession, root: str) -> DataFrame:
+    """Values that the log took off some bucket while others of the same environment hold them."""
+    t = Tables(spark, root)
+    job = start_replay(spark, t.members(), t.requests(), "removed_but_still_listed")
+    removed = audit.members_diff(t.members(), job.replay).where("change = 'removed'")
+    return upkeep.removed_but_still_listed(removed, job.replay.members)
+
+
 def undo_wiping_replaces(spark: SparkSession, root: str) -> DataFrame:
     """What to put back and take out to repair buckets that an empty replace wiped."""
     t = Tables(spark, root)

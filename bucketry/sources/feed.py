@@ -97,3 +97,18 @@ def quarantine(feed: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("feed_partition", "feed_offset", "received", "message", "reason")
     )
+
+
+def read_archive(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """Requests from files of JSON lines: (seq, ts, action, params, payload, bad_line).
+
+    A line ends at a line feed, a carriage return or both.  Lines of nothing but
+    spaces and tabs are left out.  One that is no valid message keeps its text in
+    ``bad_line``, with nulls elsewhere, and leaves the other lines alone.
+    """
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.text(folder).where(~F.col("value").rlike(r"\A[ \t]*\z")).withColumnRenamed("value", "message")
+    parsed = parse_messages(lines)
+    good = F.col("reason").isNull()
+    return parsed.select(*[F.when(good, F.col(c)).alias(c) for c in ("seq", "ts", "action", "params", "payload")],
+                         F.when(~good, F.col("message")).alias("bad_line"))
