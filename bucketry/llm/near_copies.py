@@ -114,8 +114,8 @@ def folded(counts: list[bytes], groups: int) -> np.ndarray:
 
 
 def _counters(docs: DataFrame) -> int:
-    """The size of the table of member counts: it grows with the corpus, up to 64 MB of counts."""
-    return 1 << min(24, max(20, 4 + docs.count().bit_length()))
+    """The size of the table of member counts: a million, or more than there are documents up to 16 million."""
+    return 1 << min(24, max(20, docs.count().bit_length()))
 
 
 def _signatures(docs: DataFrame, width: int, counters: int) -> DataFrame:
@@ -125,17 +125,22 @@ def _signatures(docs: DataFrame, width: int, counters: int) -> DataFrame:
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = np.zeros(counters, np.int64)
+        members, places, waiting = np.zeros(counters, np.int64), [], 0
         for batch in batches:
-            rows, places = [], []
+            rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingles(text.as_py(), width)
                 places.append((found % np.uint64(counters)).astype(np.int64))
+                waiting += len(found)
+                if waiting > counters:
+                    members += np.bincount(np.concatenate(places), minlength=counters)
+                    places, waiting = [], 0
                 rows.append((doc_id, xxhash.xxh3_128_hexdigest(found.tobytes()), len(found), group_counts(found),
                              None, None))
             if rows:
-                members += np.bincount(np.concatenate(places), minlength=counters)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        if places:
+            members += np.bincount(np.concatenate(places), minlength=counters)
         rows = [(None, None, None, None, i, members[at:at + SLICE].astype("<i8").tobytes())
                 for i, at in enumerate(range(0, counters, SLICE))]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
