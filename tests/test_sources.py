@@ -175,3 +175,18 @@ def test_requests_from_json_lines(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     stream = read_requests(spark, folder, fmt="json", streaming=True)
     assert stream.isStreaming
+
+
+def test_archive_of_json_lines(spark, tmp_path):
+    from bucketry.plans import ingest
+
+    good = '{"seq": 1, "action": "bucket-add", "params": {"bucket_id": "7"}, "payload": "a"}'
+    # Made-up broken lines between good ones, with all three line ends.
+    (tmp_path / "a.txt").write_bytes(f'{good}\r\n{{"seq": 2, \r \t\n\nnot json\n{good}'.encode())
+    loaded = ingest.load_request_archive(spark, str(tmp_path))
+    got = sorted(((r["seq"], r["payload"], r["bad_line"]) for r in loaded.collect()), key=repr)
+    assert got == [(1, "a", None), (1, "a", None), (None, None, "not json"), (None, None, '{"seq": 2, ')]
+    state = new_run_dir(spark, "archive-test")
+    for _ in range(2):  # the second run finds nothing new
+        streamed = ingest.stream_request_archive(spark, str(tmp_path), state)
+        assert sorted(map(repr, streamed.collect())) == sorted(map(repr, loaded.collect()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bucketry.operators import requests as R
 from bucketry.operators import upkeep
@@ -106,6 +107,48 @@ def test_compacted_bucket_that_ends_empty(spark, log):
     assert apply_compacted(STORED, got) == model.replay(STORED, LOG)[0]
 
 
+@pytest.mark.parametrize("cut", [2, 9])
+def test_effects_of_two_slices_add_up(spark, log, cut):
+    keep = lambda: Stash(new_run_dir(spark, "slices"))
+    effect = lambda part: upkeep.compact_log(R.accepted_values(R.check_requests(part)), keep())
+    both = effect(log.where(f"seq <= {cut}")).withColumn("seq", F.lit(1)).unionByName(
+        effect(log.where(f"seq > {cut}")).withColumn("seq", F.lit(2)))
+    assert rows(upkeep.compact_log(both, keep())) == rows(effect(log))
+
+
+def test_stored_slices_are_used_again(spark, log):
+    folder = new_run_dir(spark, "stored-slices")
+    first = [rows(e) for e in jobs.net_effects(spark, log, [5, 11], folder)]
+    changed = log.where("seq > 5")  # without the first slice's requests
+    assert [rows(e) for e in jobs.net_effects(spark, changed, [5, 11], folder)] == first
+
+
+def test_copies_catch_up_from_any_slice(spark, world):
+    root, members, log = world
+    found, final = jobs.catch_up_store_copies(spark, root).collect(), model.replay(members, log)[0]
+    seqs = sorted({r[0] for r in log})
+    for k in range(1, 5):
+        known = set(seqs[:(k - 1) * len(seqs) // 4])
+        copy = model.replay(members, [r for r in log if r[0] in known])[0]
+        assert apply_compacted(copy, [tuple(r)[1:] for r in found if r["from_slice"] == k]) == final
+
+
+def test_refused_lists_take_effect(spark, stored):
+    # Made-up requests: malformed escapes, a replace whose lines collide, and later requests on top.
+    sent = [(1, "bucket-add", {"bucket_id": "1"}, "n\n100%"), (2, "bucket-replace", {"bucket_id": "2"}, "a.b\na%2Eb"),
+            (3, "bucket-delete", {"bucket_id": "1"}, "a\n%zz"), (4, "bucket-add", {"bucket_id": "1"}, "n"),
+            (5, "bucket-add", {"bucket_id": "3"}, "%"), (6, "bucket-add", {"bucket_id": "x"}, "n")]
+    log = spark.createDataFrame([(s, None, a, p, x) for s, a, p, x in sent], REQUESTS)
+    got = upkeep.salvage_refused_lists(stored, R.check_requests(log), new_run_dir(spark, "salvage"))
+    assert rows(got) == [("prod", 1, "a", "removed"), ("prod", 2, "a.b", "added"), ("prod", 2, "x", "removed")]
+
+
+def test_values_removed_here_and_listed_there(spark):
+    removed = spark.createDataFrame([("prod", 2, "a"), ("prod", 1, "a"), ("prod", 1, "b"), ("dev", 1, "a")], MEMBERS)
+    held = spark.createDataFrame([("prod", 9, "a"), ("prod", 3, "a"), ("dev", 5, "b"), ("prod", 1, "c")], MEMBERS)
+    assert rows(upkeep.removed_but_still_listed(removed, held)) == [("prod", "a", [1, 2], [3, 9])]
+
+
 def test_repairs_after_wiping_replaces(spark, stored, log):
     kept = [r for r in LOG if not (r[1] == model.REPLACE and model.normalized(r[3]) == [""])]
     assert len(kept) < len(LOG)
