@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from bucketry import schemas
 from bucketry.operators import audit, scans, upkeep
+from bucketry.operators import counters as K
 from bucketry.operators import requests as R
 from bucketry.operators.replay import Stash
 from bucketry.operators.sets import bucket_list
-from bucketry.plans.replaying import apply_log, start_replay
+from bucketry.plans.replaying import start_replay
 from bucketry.session import new_run_dir
 from bucketry.sources import feed as FD
 from bucketry.sources import list_files as LF
@@ -141,31 +142,38 @@ def promote_dev_buckets(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.promotion_requests(Tables(spark, root).members(), keep)
 
 
-def update_from_all_intakes(spark: SparkSession, root: str) -> DataFrame:
+def apply_all_intakes(members: DataFrame, log: DataFrame, feed: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Membership after the request log and the JSON feed, in seq order, and then the list files.
 
     Where the log and the feed hold the same seq, the log's request counts.
-    Written besides the snapshot: a receipt per request and accepted file with
-    its source, failed requests, counters, bad messages and rejected files.
+    The new ``folder`` gets the snapshot (``members``), a receipt per request and
+    accepted file with its source (``receipts``), failed requests (``rejected``),
+    the eight ``counters``, bad messages (``quarantine``) and ``rejected_files``.
     """
-    t = Tables(spark, root)
-    run = new_run_dir(spark, "update_from_all_intakes")
-    feed, files = t.request_feed(), t.list_files()
-    snapshots.write_table(FD.quarantine(feed), f"{run}/quarantine")
-    snapshots.write_table(LF.rejected_files(files), f"{run}/rejected_files")
-    log = t.requests()
+    spark, keep = members.sparkSession, Stash(f"{folder}/stage")
+    snapshots.write_table(FD.quarantine(feed), f"{folder}/quarantine")
+    snapshots.write_table(LF.rejected_files(files), f"{folder}/rejected_files")
     sent = FD.typed_requests(feed).select(*REQUEST_COLUMNS).join(log.select("seq").distinct(), "seq", "left_anti")
-    keep = Stash(f"{run}/stage")
-    received = log.withColumn("source", F.lit("log")).unionByName(sent.withColumn("source", F.lit("feed")))
-    received = keep(received.withColumn("source_seq", F.col("seq")), "received")
-    # Files come after all requests, so their numbers go on from the last seq.
-    last = received.agg(F.max("seq")).first()[0] or 0
-    uploaded = LF.as_requests(LF.accepted_files(files)).withColumn("source", F.lit("file")).withColumn(
-        "source_seq", F.col("seq")).withColumn("seq", F.col("seq") + F.lit(last))
-    everything = keep(received.unionByName(uploaded, allowMissingColumns=True), "requests")
-    job = apply_log(spark, t.members(), everything.select(*REQUEST_COLUMNS), "update_from_all_intakes",
-                    ("members", "receipts", "counters", "rejected"))
-    sources = everything.select("seq", "source", "source_seq", "path").dropDuplicates(["seq"])
-    receipts = spark.read.parquet(job.receipts_dir).join(sources, "seq").drop("seq")
-    snapshots.write_table(receipts.withColumnRenamed("source_seq", "seq"), f"{job.run_dir}/source_receipts")
-    return snapshots.read_snapshot(spark, job.members_dir)
+    received = keep(log.select(*REQUEST_COLUMNS, F.lit("log").alias("source")).unionByName(
+        sent.withColumn("source", F.lit("feed"))), "received").withColumn("path", F.lit(None).cast("string"))
+    uploaded = keep(LF.as_requests(LF.accepted_files(files)), "uploaded").withColumn("source", F.lit("file"))
+    # Files have numbers of their own, so they are replayed on the requests' result.
+    receipts, rejected = [], []
+    for requests in (received, uploaded):
+        job = start_replay(spark, members, requests.select(*REQUEST_COLUMNS), "update_from_all_intakes")
+        members = job.replay.members
+        sources = requests.select("seq", "source", "path").dropDuplicates(["seq"])
+        receipts.append(job.replay.receipts.join(sources, "seq"))
+        rejected.append(R.rejected_requests(job.replay.checked).join(sources, "seq"))
+    snapshots.write_table(receipts[0].unionByName(receipts[1]), f"{folder}/receipts")
+    snapshots.write_table(rejected[0].unionByName(rejected[1]), f"{folder}/rejected")
+    snapshots.write_table(K.action_counters(spark.read.parquet(f"{folder}/receipts")), f"{folder}/counters")
+    snapshots.write_snapshot(members, f"{folder}/members")
+    return snapshots.read_snapshot(spark, f"{folder}/members")
+
+
+def update_from_all_intakes(spark: SparkSession, root: str) -> DataFrame:
+    """The stored membership brought up to date from the request log, the JSON feed and the list files."""
+    t = Tables(spark, root)
+    folder = new_run_dir(spark, "update_from_all_intakes")
+    return apply_all_intakes(t.members(), t.requests(), t.request_feed(), t.list_files(), folder)

@@ -14,7 +14,9 @@ from bucketry.sources import feed as FD
 from bucketry.sources import jdbc
 from bucketry.sources import list_files as LF
 from bucketry.sources import snapshots
-from bucketry.sources.tables import SchemaMismatch, read_declared
+from bucketry.sources.tables import SchemaMismatch, Tables, read_declared
+
+from .conftest import data_dir, rows
 
 UTC = dt.timezone.utc
 
@@ -148,19 +150,67 @@ def test_declared_schema_is_enforced(spark):
         read_declared(spark, folder, schemas.MEMBERS)
 
 
-def test_database_round_trip(spark):
-    members = spark.createDataFrame(
-        [("prod", 1, ""), ("prod", 1, "A"), ("prod", 1, "a"), ("dev", 2, "é ü"), ("prod", 5, "x" * 5000)],
-        schemas.MEMBERS,
-    )
+# Made-up members: values that differ in case or in blanks at the end, quotes, and one large bucket.
+IN_DATABASE = [("prod", 1, ""), ("prod", 1, "A"), ("prod", 1, "a"), ("prod", 1, "a "), ("dev", -2, "\u00e9 \u00fc"),
+               ("prod", 5, "x" * 5000), *[("prod", 7, f"it's {i}") for i in range(40)], ("dev", 2**63 - 1, "last")]
+
+
+@pytest.fixture
+def database(spark):
     url = f"jdbc:derby:{new_run_dir(spark, 'test-db')}/db;create=true"
-    jdbc.export_members(members, url, "MEMBERS", writers=2)
-    jdbc.export_members(members, url, "MEMBERS", writers=2)
-    back = jdbc.read_members(spark, url, "MEMBERS", readers=2)
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, members.collect()))
-    too_long = spark.createDataFrame([("prod", 1, "y" * 40)], schemas.MEMBERS)
+    jdbc.export_members(spark.createDataFrame([("prod", 9, "old")], schemas.MEMBERS), url, "MEMBERS")
+    jdbc.export_members(spark.createDataFrame(IN_DATABASE, schemas.MEMBERS), url, "MEMBERS", writers=2)
+    return url
+
+
+def in_database(spark, url, **options):
+    return sorted(map(tuple, jdbc.read_members(spark, url, "MEMBERS", **options).collect()))
+
+
+def test_database_round_trip(spark, database):
+    assert in_database(spark, database) == sorted(IN_DATABASE)
+    # The large bucket is read by several tasks.
+    pieces = jdbc.read_members(spark, database, "MEMBERS", rows_per_read=10)
+    in_tasks = [r[1] for r in pieces.where("bucket_id = 7").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == 40 and max(in_tasks) <= 11
+    assert sorted(map(tuple, pieces.collect())) == sorted(IN_DATABASE)
+
+
+def test_failed_export_leaves_the_old_content(spark, database):
+    too_long = spark.createDataFrame([("prod", 1, "ok"), ("prod", 1, "y" * 40)], schemas.MEMBERS)
     with pytest.raises(Exception):
-        jdbc.export_members(too_long, url, "NARROW", writers=1, value_chars=10)
+        jdbc.export_members(too_long, database, "MEMBERS", value_chars=10)
+    assert in_database(spark, database) == sorted(IN_DATABASE)
+
+
+def test_only_named_buckets_are_read_from_a_database(spark, database):
+    named = spark.createDataFrame([("prod", 1), ("prod", -2), ("prod", 3)], "env string, bucket_id bigint")
+    got = jdbc.read_buckets(named, database, "MEMBERS", new_run_dir(spark, "named"), rows_per_read=3)
+    assert sorted(map(tuple, got.collect())) == [r for r in sorted(IN_DATABASE) if r[:2] == ("prod", 1)]
+
+
+def test_changes_reach_a_database_all_at_once(spark, database):
+    changed = "env string, bucket_id bigint, bucket_value string, change string"
+    changes = [("prod", 1, "a", "removed"), ("prod", 1, "A  ", "added"), ("prod", 1, "A   ", "added")]
+    jdbc.apply_changes(spark.createDataFrame(changes, changed), database, "MEMBERS")
+    expected = sorted({*IN_DATABASE, ("prod", 1, "A  "), ("prod", 1, "A   ")} - {("prod", 1, "a")})
+    assert in_database(spark, database) == expected
+    # The second row is not there, so the first one stays as well.
+    absent = [("prod", 1, "A", "removed"), ("prod", 1, "nothing", "removed")]
+    with pytest.raises(jdbc.InexactStore):
+        jdbc.apply_changes(spark.createDataFrame(absent, changed), database, "MEMBERS")
+    assert in_database(spark, database) == expected
+
+
+def test_log_applied_to_a_database(spark):
+    from bucketry.plans import ingest, replaying
+
+    root = data_dir("sf0.001")
+    url = f"jdbc:derby:{new_run_dir(spark, 'test-db')}/db;create=true"
+    expected = rows(replaying.replay_final_members(spark, root))
+    assert rows(ingest.update_database_members(spark, root, url, "MEMBERS")) == expected
+    ingest.apply_log_to_database(Tables(spark, root).requests(), url, "MEMBERS")  # changes nothing
+    assert rows(jdbc.read_members(spark, url, "MEMBERS")) == expected
 
 
 def test_requests_from_json_lines(spark):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from bucketry import schemas
 from bucketry.operators import requests as R
 from bucketry.operators import upkeep
 from bucketry.operators.replay import Stash, replay_log
@@ -223,3 +226,27 @@ def test_all_intakes_together(spark, world):
     middle = model.replay(members, first)[0]
     final = model.replay(middle, pick(list_files.as_requests(list_files.accepted_files(t.list_files()))))[0]
     assert rows(jobs.update_from_all_intakes(spark, root)) == sorted(final, key=repr)
+
+
+def test_files_follow_the_largest_seq(spark, stored):
+    # Made-up intakes: a feed message with the largest seq, one that the log holds too, a bad one and two files.
+    last = 2**63 - 1
+    log = spark.createDataFrame([(1, None, "bucket-add", {"bucket_id": "1"}, "n"), (2, None, "bucket-add", {}, "n")], REQUESTS)
+    message = '{{"seq": {}, "action": "bucket-add", "params": {{"bucket_id": "{}"}}, "payload": "late"}}'
+    feed_rows = [(0, i, None, m) for i, m in enumerate([message.format(last, 2), message.format(1, 3), "no request"])]
+    path = list_files.LANDING_ROOT + "/prod/{}/bucket_id=2/f.txt"
+    now = dt.datetime(2026, 3, 1)
+    listed = [(path.format("bucket-delete"), now, 4, bytearray(b"late")), (path.format("copy"), now, 1, bytearray(b"x"))]
+    folder = new_run_dir(spark, "all-intakes")
+    got = jobs.apply_all_intakes(stored, log, spark.createDataFrame(feed_rows, schemas.REQUEST_FEED),
+                                 spark.createDataFrame(listed, schemas.LIST_FILES), folder)
+    assert rows(got) == sorted(STORED | {("prod", 1, "n")})
+    read = lambda name, *columns: rows(spark.read.parquet(f"{folder}/{name}").select(*columns))
+    assert read("receipts", "source", "seq", "status", "new_values_count") == [
+        ("feed", last, 1, 2), ("file", 1, 1, 1), ("log", 1, 1, 3), ("log", 2, 0, None)]
+    assert [r[:2] for r in read("rejected", "source", "seq", "error_id")] == [("log", 2)]
+    assert read("quarantine", "reason") == [("not_json",)]
+    assert read("rejected_files", "path", "reason") == [(path.format("copy"), "bad_path")]
+    assert dict(read("counters", "counter", "value")) == {
+        "requests": 4, "errors": 1, "add_success": 2, "add_failure": 0, "delete_success": 1, "delete_failure": 0,
+        "replace_success": 0, "replace_failure": 0}
