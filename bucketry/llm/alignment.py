@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -143,18 +144,19 @@ class Aligner:
             start, first = end, last
 
 
-_loaded: dict[int, Aligner] = {}  # by a worker process, for all its tasks
+@lru_cache(maxsize=1)
+def aligner(byte_tokens: bytes, piece_tokens: bytes) -> Aligner:
+    """Loaded once by a worker process, for all its tasks."""
+    return Aligner(byte_tokens, piece_tokens)
 
 
 def _aligned(docs: DataFrame, byte_tokens: bytes, piece_tokens: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((byte_tokens, piece_tokens))
-    key = hash((byte_tokens, piece_tokens))
     names = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"]
     schema = pa.schema(list(zip(names, [pa.int64()] * 5 + [pa.string()] + [pa.list_(pa.int64())] * 2)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _loaded:
-            _loaded[key] = Aligner(*shared.value)
+        tokens = aligner(*shared.value)
         for batch in batches:
             sizes = pc.binary_length(batch.column(2)).fill_null(0).to_numpy(zero_copy_only=False)
             part = np.cumsum(sizes) // CHUNK
@@ -162,7 +164,7 @@ def _aligned(docs: DataFrame, byte_tokens: bytes, piece_tokens: bytes) -> DataFr
             for start, end in zip(starts, [*starts[1:], batch.num_rows]):
                 rows, ids, texts = (c.to_pylist() for c in batch.slice(start, end - start).columns)
                 columns = zip(*((row, doc_id, *found) for row, doc_id, found in
-                                zip(rows, ids, _loaded[key].align(texts))))
+                                zip(rows, ids, tokens.align(texts))))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(

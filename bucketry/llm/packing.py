@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ class WordTokens(dict):
     new, tokenized; the memory is cleared when it holds ``most`` words.
     """
 
-    def __init__(self, definition: str, most: int = 500_000):
+    def __init__(self, definition: str, most: int = 250_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -84,7 +85,10 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
-_loaded: dict[int, WordTokens] = {}  # by a worker process, for all its tasks
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """Loaded once by a worker process, for all its tasks."""
+    return WordTokens(definition)
 
 
 def rest_cost(rest: int, length: int) -> int:
@@ -195,10 +199,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(tokenizer)
-        if key not in _loaded:
-            _loaded[key] = WordTokens(definition.value)
-        words = _loaded[key]
+        words = word_tokens(definition.value)
         packer = Packer(words.ends, length, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], "<u4").tobytes()
         table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], NAMES)
