@@ -7,7 +7,7 @@ looks at stored members, so bad requests are set aside before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketry.functions import cleaning as C
@@ -75,7 +75,7 @@ def check_requests(requests: DataFrame, collation: str | None = None) -> DataFra
         kind = f"string collate {collation}"
         checked = checked.withColumn("decoded", F.transform("decoded", lambda v: v.cast(kind)))
     has_null = F.exists("decoded", lambda v: v.isNull())
-    collides = F.size(F.array_distinct("decoded")) < F.size("decoded")
+    collides = _holds_equals("decoded", kind) if collation else F.size(F.array_distinct("decoded")) < F.size("decoded")
     error_id = (
         F.when(F.col("action").isNull(), F.lit(C.ERR_UNKNOWN_ACTION))
         .when(
@@ -89,6 +89,18 @@ def check_requests(requests: DataFrame, collation: str | None = None) -> DataFra
     )
 
 
+def _holds_equals(values: str, kind: str) -> Column:
+    """Whether two values of an array are equal under their collation.
+
+    Equal values are neighbours once sorted; ``array_distinct`` would compare all pairs.
+    """
+    start = F.struct(F.lit(None).cast(kind).alias("last"), F.lit(False).alias("found"))
+    return F.aggregate(
+        F.sort_array(values), start,
+        lambda seen, v: F.struct(v.alias("last"), (seen["found"] | F.coalesce(seen["last"] == v, F.lit(False))).alias("found")),
+        lambda seen: seen["found"])
+
+
 def validated(requests: DataFrame) -> DataFrame:
     """What the counters need of each request: (seq, ts, action, status, error_id)."""
     return check_requests(requests).select("seq", "ts", "action", "status", "error_id")
