@@ -154,8 +154,8 @@ def apply_all_intakes(members: DataFrame, log: DataFrame, feed: DataFrame, files
     snapshots.write_table(FD.quarantine(feed), f"{folder}/quarantine")
     snapshots.write_table(LF.rejected_files(files), f"{folder}/rejected_files")
     sent = FD.typed_requests(feed).select(*REQUEST_COLUMNS).join(log.select("seq").distinct(), "seq", "left_anti")
-    received = keep(log.select(*REQUEST_COLUMNS, F.lit("log").alias("source")).unionByName(
-        sent.withColumn("source", F.lit("feed"))), "received").withColumn("path", F.lit(None).cast("string"))
+    received = log.select(*REQUEST_COLUMNS, F.lit("log").alias("source")).unionByName(
+        keep(sent, "sent").withColumn("source", F.lit("feed"))).withColumn("path", F.lit(None).cast("string"))
     uploaded = keep(LF.as_requests(LF.accepted_files(files)), "uploaded").withColumn("source", F.lit("file"))
     # Files have numbers of their own, so they are replayed on the requests' result.
     receipts, rejected = [], []
